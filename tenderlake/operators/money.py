@@ -16,7 +16,8 @@ SUM_TYPE = "decimal(38,4)"
 
 
 def decimal_value(col: Column) -> Column:
-    return F.expr("try_cast(NULL AS decimal(24,4))") if col is None else col.try_cast(VALUE_TYPE)
+    """Text read as DECIMAL(24,4); null when null, empty or unreadable."""
+    return col.try_cast(VALUE_TYPE)
 
 
 def _bidder_rows(parties: DataFrame) -> DataFrame:
