@@ -376,3 +376,199 @@ def recover_orgnr(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(recovered, F.col("_orgnr")).otherwise(F.col("orgnr")).alias("orgnr"),
         recovered.alias("recovered"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL over the stored tables (views named as the tables), used by
+# the tests to check the jobs above with an independent engine.
+
+_WATCHED_CTE = """
+WITH watched AS (
+    SELECT DISTINCT regexp_replace(orgnr, '\\s', '', 'g') AS orgnr
+    FROM portfolio
+    WHERE orgnr IS NOT NULL AND regexp_replace(orgnr, '\\s', '', 'g') <> ''
+)
+"""
+
+PORTFOLIO_ROLES_SQL = _WATCHED_CTE + """
+SELECT p.orgnr, p.role, count(*) AS n_notices
+FROM party_state p JOIN watched w ON p.orgnr = w.orgnr
+GROUP BY p.orgnr, p.role
+"""
+
+PORTFOLIO_LIENS_SQL = _WATCHED_CTE + """
+SELECT l.orgnr, count(DISTINCT l.lien_id) AS active_liens
+FROM (SELECT regexp_replace(orgnr, '\\s', '', 'g') AS orgnr, lien_id FROM liens
+      WHERE orgnr IS NOT NULL AND status = 'active') l
+JOIN watched w ON l.orgnr = w.orgnr
+GROUP BY l.orgnr
+"""
+
+PORTFOLIO_EVENTS_SQL = _WATCHED_CTE + """
+SELECT e.orgnr, e.event_type, count(DISTINCT e.event_id) AS n_events
+FROM (SELECT regexp_replace(orgnr, '\\s', '', 'g') AS orgnr, lower(event_type) AS event_type, event_id
+      FROM corp_events WHERE orgnr IS NOT NULL) e
+JOIN watched w ON e.orgnr = w.orgnr
+GROUP BY e.orgnr, e.event_type
+"""
+
+WIN_LOSS_SQL = _WATCHED_CTE + """
+SELECT p.orgnr,
+       count(*) FILTER (WHERE p.role = 'winner') AS wins,
+       count(*) FILTER (WHERE p.role = 'tenderer') AS losses
+FROM party_state p JOIN watched w ON p.orgnr = w.orgnr
+GROUP BY p.orgnr
+"""
+
+BID_VALUES_SQL = """
+SELECT orgnr, currency,
+       CAST(sum(v) FILTER (WHERE role = 'winner') AS DECIMAL(38,4)) AS won_value,
+       CAST(sum(v) FILTER (WHERE role = 'tenderer') AS DECIMAL(38,4)) AS lost_value,
+       count(*) FILTER (WHERE v = 0) AS zero_bids
+FROM (SELECT orgnr, currency, role, TRY_CAST(tender_value AS DECIMAL(24,4)) AS v
+      FROM party_state WHERE orgnr IS NOT NULL AND role IN ('winner', 'tenderer'))
+GROUP BY orgnr, currency
+"""
+
+ENGAGEMENT_SQL = """
+SELECT p.orgnr,
+       count(DISTINCT p.notice_id) AS notices,
+       count(DISTINCT n.d) AS dates,
+       min(n.d) AS first_date,
+       max(n.d) AS last_date
+FROM party_state p
+LEFT JOIN (SELECT notice_id, TRY_CAST(substr(publication_date, 1, 10) AS DATE) AS d FROM notice_state) n
+  ON p.notice_id = n.notice_id
+WHERE p.orgnr IS NOT NULL
+GROUP BY p.orgnr
+"""
+
+BUYER_DEPENDENCY_SQL = """
+WITH w AS (SELECT DISTINCT notice_id, orgnr AS supplier_orgnr FROM party_state
+           WHERE role = 'winner' AND orgnr IS NOT NULL),
+     b AS (SELECT DISTINCT notice_id, orgnr AS buyer_orgnr FROM party_state
+           WHERE role = 'buyer' AND orgnr IS NOT NULL),
+     pairs AS (SELECT supplier_orgnr, buyer_orgnr, count(DISTINCT notice_id) AS notices_won
+               FROM w JOIN b USING (notice_id) GROUP BY supplier_orgnr, buyer_orgnr)
+SELECT supplier_orgnr, buyer_orgnr, notices_won,
+       notices_won / sum(notices_won) OVER (PARTITION BY supplier_orgnr) AS share
+FROM pairs
+"""
+
+COMPANY_OVERVIEW_SQL = """
+WITH p AS (SELECT o, count(*) AS party_rows, count(*) FILTER (WHERE role = 'winner') AS wins
+           FROM (SELECT nullif(regexp_replace(orgnr, '\\s', '', 'g'), '') AS o, role FROM party_state)
+           WHERE o IS NOT NULL GROUP BY o),
+     l AS (SELECT o, count(DISTINCT lien_id) FILTER (WHERE status = 'active') AS active_liens
+           FROM (SELECT nullif(regexp_replace(orgnr, '\\s', '', 'g'), '') AS o, lien_id, status FROM liens)
+           WHERE o IS NOT NULL GROUP BY o),
+     e AS (SELECT o, count(DISTINCT event_id) AS events
+           FROM (SELECT nullif(regexp_replace(orgnr, '\\s', '', 'g'), '') AS o, event_id FROM corp_events)
+           WHERE o IS NOT NULL GROUP BY o),
+     ids AS (SELECT o FROM p UNION SELECT o FROM l UNION SELECT o FROM e)
+SELECT ids.o AS orgnr,
+       coalesce(p.party_rows, 0) AS party_rows, coalesce(p.wins, 0) AS wins,
+       coalesce(l.active_liens, 0) AS active_liens, coalesce(e.events, 0) AS events
+FROM ids LEFT JOIN p ON ids.o = p.o LEFT JOIN l ON ids.o = l.o LEFT JOIN e ON ids.o = e.o
+"""
+
+PARTY_PROFILE_SQL = """
+SELECT role, false AS is_total, count(*) AS rows, count(DISTINCT orgnr) AS distinct_orgnr,
+       count(*) FILTER (WHERE orgnr IS NULL) AS null_orgnr,
+       count(*) FILTER (WHERE orgnr IS NOT NULL AND NOT regexp_full_match(orgnr, '[0-9]{9}')) AS bad_format
+FROM party_state GROUP BY role
+UNION ALL
+SELECT NULL, true, count(*), count(DISTINCT orgnr),
+       count(*) FILTER (WHERE orgnr IS NULL),
+       count(*) FILTER (WHERE orgnr IS NOT NULL AND NOT regexp_full_match(orgnr, '[0-9]{9}'))
+FROM party_state
+"""
+
+_PROFILE_STATS = """count(*) AS notices,
+       CAST(min(xml_size) AS INTEGER) AS min_size, avg(xml_size) AS avg_size, CAST(max(xml_size) AS INTEGER) AS max_size,
+       CAST(min(n_organizations) AS INTEGER) AS min_orgs, avg(n_organizations) AS avg_orgs,
+       CAST(max(n_organizations) AS INTEGER) AS max_orgs,
+       CAST(min(n_parties) AS INTEGER) AS min_parties, avg(n_parties) AS avg_parties,
+       CAST(max(n_parties) AS INTEGER) AS max_parties"""
+
+NOTICE_PROFILE_SQL = f"""
+SELECT 'root_type' AS grouping, root_type AS value, {_PROFILE_STATS} FROM notice_state GROUP BY root_type
+UNION ALL
+SELECT 'profile', CASE WHEN coalesce(contains(customization_id, 'national'), false) THEN 'national' ELSE 'eu' END,
+       {_PROFILE_STATS}
+FROM notice_state
+GROUP BY CASE WHEN coalesce(contains(customization_id, 'national'), false) THEN 'national' ELSE 'eu' END
+UNION ALL
+SELECT 'all', NULL, {_PROFILE_STATS} FROM notice_state
+"""
+
+CORPUS_VOLUME_BY_MONTH_SQL = """
+SELECT CASE WHEN length(publication_date) >= 7 THEN substr(publication_date, 1, 7) END AS period,
+       false AS is_total, count(*) AS notices
+FROM notice_state GROUP BY 1
+UNION ALL
+SELECT NULL, true, count(*) FROM notice_state
+"""
+
+NULL_ORGNR_RATES_SQL = """
+SELECT p.role, nullif(substr(n.publication_date, 1, 4), '') AS year, count(*) AS rows,
+       count(*) FILTER (WHERE p.orgnr IS NULL) AS null_orgnr,
+       count(*) FILTER (WHERE p.orgnr IS NULL) / count(*) AS null_share
+FROM party_state p LEFT JOIN notice_state n ON p.notice_id = n.notice_id
+GROUP BY 1, 2
+"""
+
+QUALITY_GAPS_SQL = """
+SELECT 'missing_lot' AS "check", count(*) FILTER (WHERE lot_id = 'MISSING') AS n FROM party_state
+UNION ALL
+SELECT 'null_procedure', count(*) FILTER (WHERE procedure_id IS NULL OR procedure_id = '') FROM notice_state
+UNION ALL
+SELECT 'duplicate_party_key', CAST(coalesce(sum(c - 1), 0) AS BIGINT)
+FROM (SELECT count(*) AS c FROM party_state GROUP BY notice_id, orgnr, role, lot_id)
+UNION ALL
+SELECT 'null_name', count(*) FILTER (WHERE name IS NULL) FROM party_state
+UNION ALL
+SELECT 'winner_flag_mismatch', count(*) FILTER (WHERE is_winner <> coalesce(role = 'winner', false)) FROM party_state
+UNION ALL
+SELECT 'orphan_party', count(*) FROM party_state p
+WHERE NOT EXISTS (SELECT 1 FROM notice_state n WHERE n.notice_id = p.notice_id)
+UNION ALL
+SELECT 'n_parties_mismatch', count(*)
+FROM notice_state n LEFT JOIN (SELECT notice_id, count(*) AS r FROM party_state GROUP BY notice_id) c
+  ON n.notice_id = c.notice_id
+WHERE n.n_parties <> coalesce(c.r, 0)
+"""
+
+EVENT_SIGNALS_SQL = """
+WITH e AS (SELECT DISTINCT regexp_replace(orgnr, '\\s', '', 'g') AS o, lower(event_type) AS t
+           FROM corp_events WHERE orgnr IS NOT NULL),
+     p AS (SELECT * FROM party_state WHERE orgnr IS NOT NULL),
+     w AS (SELECT notice_id, orgnr FROM p WHERE role = 'winner')
+SELECT orgnr, 'winner_merger' AS signal FROM w WHERE orgnr IN (SELECT o FROM e WHERE t = 'fusjon')
+UNION
+SELECT orgnr, 'winner_demerger' FROM w WHERE orgnr IN (SELECT o FROM e WHERE t = 'fisjon')
+UNION
+SELECT orgnr, 'buyer_winner_bankrupt' FROM p
+WHERE role = 'buyer'
+  AND notice_id IN (SELECT notice_id FROM w WHERE orgnr IN (SELECT o FROM e WHERE t = 'konkursåpning'))
+UNION
+SELECT orgnr, 'forced_dissolution' FROM p WHERE orgnr IN (SELECT o FROM e WHERE t = 'tvangsoppløsning')
+"""
+
+LINK_PROCEDURES_SQL = """
+SELECT a.notice_id AS award_id, a.procedure_id, c.notice_id AS competition_id
+FROM notice_state a
+LEFT JOIN notice_state c
+  ON c.root_type = 'ContractNotice' AND c.procedure_id = a.procedure_id AND a.procedure_id <> ''
+WHERE a.root_type = 'ContractAwardNotice'
+"""
+
+RECOVER_ORGNR_SQL = """
+WITH r AS (SELECT trim(regexp_replace(lower(name), '\\s+', ' ', 'g')) AS k, min(orgnr) AS o
+           FROM registry GROUP BY 1 HAVING count(*) = 1)
+SELECT p.notice_id, p.role, p.name, p.lot_id,
+       CASE WHEN p.orgnr IS NULL AND r.o IS NOT NULL THEN r.o ELSE p.orgnr END AS orgnr,
+       (p.orgnr IS NULL AND r.o IS NOT NULL) AS recovered
+FROM party_state p
+LEFT JOIN r ON p.orgnr IS NULL AND trim(regexp_replace(lower(p.name), '\\s+', ' ', 'g')) = r.k
+"""

@@ -124,3 +124,110 @@ def plan_search_windows(
     spark: SparkSession, data_dir: str, start: dt.date = dt.date(2017, 1, 2), end: dt.date = dt.date(2026, 6, 30), cap: int = 1000
 ) -> DataFrame:
     return ops.plan_search_windows(Sources(spark, data_dir).landed_hits, start, end, cap)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL over ``search_pages``, used by the tests.  Raw newlines, tabs
+# and carriage returns inside JSON strings are escaped before parsing (the
+# bodies are single-line JSON, so these only occur inside strings).
+
+SEARCH_HITS_CTE = """
+WITH pages AS (
+    SELECT fetch_id, window_from, window_to, page, fetched_at,
+           replace(replace(replace(body, chr(13), '\\r'), chr(10), '\\n'), chr(9), '\\t') AS b
+    FROM search_pages
+),
+positions AS (
+    SELECT p.*, unnest(range(CAST(coalesce(json_array_length(p.b, '$.hits'), 0) AS BIGINT))) AS pos FROM pages p
+),
+scan AS (
+    SELECT fetch_id, window_from, window_to, page, fetched_at, CAST(pos AS INTEGER) AS pos,
+           CAST(json_extract(b, '$.numHitsTotal') AS BIGINT) AS num_hits_total,
+           json_extract(b, '$.hits[' || pos || ']') AS h
+    FROM positions
+),
+hits AS (
+    SELECT fetch_id, window_from, window_to, page, fetched_at, pos, num_hits_total,
+           json_extract_string(h, '$.id') AS notice_id,
+           json_extract_string(h, '$.issueDate') AS issue_date,
+           json_extract_string(h, '$.publicationDate') AS publication_date,
+           json_extract_string(h, '$.type') AS type,
+           json_extract_string(h, '$.status') AS status,
+           json_extract_string(h, '$.heading') AS heading,
+           json_extract_string(h, '$.description') AS description,
+           TRY_CAST(json_extract(h, '$.estimatedValue.amount') AS DOUBLE) AS amount,
+           from_json(json_extract(h, '$.allTypes'), '["VARCHAR"]') AS all_types,
+           from_json(json_extract(h, '$.cpvCodes'), '["VARCHAR"]') AS cpv_codes,
+           from_json(json_extract(h, '$.locationId'), '["VARCHAR"]') AS location_ids
+    FROM scan
+),
+landed AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY notice_id ORDER BY fetched_at, fetch_id, pos) AS rn
+        FROM hits WHERE notice_id IS NOT NULL)
+    WHERE rn = 1
+)
+"""
+
+SCAN_SEARCH_PAGES_SQL = SEARCH_HITS_CTE + """
+SELECT fetch_id, window_from, window_to, page, pos, notice_id, issue_date, publication_date, type, status,
+       num_hits_total
+FROM hits
+"""
+
+DEDUP_HITS_SQL = SEARCH_HITS_CTE + "SELECT notice_id, fetch_id, page, pos FROM landed"
+
+NEW_HITS_SQL = SEARCH_HITS_CTE + """
+SELECT notice_id, fetch_id, pos, issue_date, publication_date FROM landed
+WHERE notice_id NOT IN (SELECT notice_id FROM notice_state)
+"""
+
+FILTER_ISSUE_DATE_SQL = SEARCH_HITS_CTE + """
+SELECT notice_id, issue_date FROM landed
+WHERE TRY_CAST(substr(issue_date, 1, 10) AS DATE) BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'
+"""
+
+FILTER_TYPE_SQL = SEARCH_HITS_CTE + "SELECT notice_id, type FROM landed WHERE list_contains(all_types, 'RESULT')"
+
+FILTER_STATUS_SQL = SEARCH_HITS_CTE + "SELECT notice_id, status FROM landed WHERE status = 'ACTIVE'"
+
+FILTER_TEXT_SQL = SEARCH_HITS_CTE + """
+SELECT notice_id, heading FROM landed
+WHERE contains(lower(coalesce(heading, '') || ' ' || coalesce(description, '')), 'rammeavtale')
+  AND contains(lower(coalesce(heading, '') || ' ' || coalesce(description, '')), 'rådgivning')
+"""
+
+FILTER_CPV_SQL = SEARCH_HITS_CTE + "SELECT notice_id FROM landed WHERE list_contains(cpv_codes, '33100000')"
+
+FILTER_LOCATION_SQL = SEARCH_HITS_CTE + "SELECT notice_id FROM landed WHERE list_contains(location_ids, 'NO081')"
+
+FILTER_VALUE_SQL = SEARCH_HITS_CTE + """
+SELECT notice_id, amount FROM landed WHERE amount IS NOT NULL AND amount BETWEEN 1000000 AND 50000000
+"""
+
+SORT_HITS_SQL = SEARCH_HITS_CTE + """
+SELECT notice_id, row_number() OVER (ORDER BY publication_date DESC NULLS LAST, notice_id) AS rank FROM landed
+"""
+
+PAGE_HITS_SQL = SEARCH_HITS_CTE + """
+SELECT notice_id, rank, (SELECT count(*) FROM landed) AS num_hits_total,
+       least((SELECT count(*) FROM landed), 1000) AS num_hits_accessible
+FROM (SELECT notice_id, row_number() OVER (ORDER BY publication_date DESC NULLS LAST, notice_id) AS rank FROM landed)
+WHERE rank > 15 AND rank <= 30 AND rank <= 1000
+"""
+
+FACET_COUNTS_SQL = SEARCH_HITS_CTE + """
+SELECT 'type' AS facet, t AS value, count(DISTINCT notice_id) AS notices
+FROM (SELECT notice_id, unnest(all_types) AS t FROM landed) WHERE t IS NOT NULL GROUP BY t
+UNION ALL
+SELECT 'status', status, count(DISTINCT notice_id) FROM landed WHERE status IS NOT NULL GROUP BY status
+"""
+
+PAGE_OVERLAP_SQL = SEARCH_HITS_CTE + """
+SELECT window_from, window_to, count(*) AS distinct_ids,
+       count(*) FILTER (WHERE n_pages >= 2) AS repeated_ids,
+       count(*) FILTER (WHERE n_pages >= 2) / count(*) AS share
+FROM (SELECT window_from, window_to, notice_id, count(DISTINCT (fetch_id, page)) AS n_pages
+      FROM hits WHERE notice_id IS NOT NULL GROUP BY 1, 2, 3)
+GROUP BY window_from, window_to
+"""

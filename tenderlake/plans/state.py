@@ -492,3 +492,33 @@ def resume_backfill(
     effective = resume_start(notices, start)
     log.warning("resume_backfill: effective start %s (requested %s)", effective, start)
     return backfill(spark, data_dir, effective, end, run_ts, root, batch_size)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL over the stored tables, used by the tests.
+
+LOAD_STATE_SQL = """
+SELECT notice_id, root_type, notice_type_code, issue_date, publication_date, procedure_id,
+       customization_id, content_hash, xml_size, n_organizations, n_parties, first_seen, last_seen
+FROM notice_state
+"""
+
+STORED_PARTIES_SQL = """
+SELECT notice_id, role, orgnr, name, lot_id, tender_value, currency, is_winner, is_leader FROM party_state
+"""
+
+HIGH_WATER_MARK_SQL = "SELECT max(nullif(publication_date, '')) AS max_publication_date FROM notice_state"
+
+TYPED_PARTY_VALUES_SQL = """
+SELECT notice_id, role, orgnr, lot_id, TRY_CAST(tender_value AS DECIMAL(24,4)) AS value, currency FROM party_state
+"""
+
+TYPED_VIEW_SQL = """
+SELECT notice_id,
+       TRY_CAST(substr(issue_date, 1, 10) AS DATE) AS issue_day,
+       TRY_CAST(substr(publication_date, 1, 10) AS DATE) AS publication_day,
+       CAST(TRY_CAST(first_seen AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_seen_ts,
+       CAST(TRY_CAST(last_seen AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_seen_ts,
+       contains(customization_id, 'national') AS is_national
+FROM notice_state
+"""
