@@ -37,6 +37,8 @@ _ROOT_QNAME = r"(?s)^" + _PROLOG + r"<((?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*
 _DOCTYPE = r"(?s)^\x{feff}?(?:\s|<\?.*?\?>|<!--.*?-->)*<!DOCTYPE"
 # Trailing comments, processing instructions and white space after the root.
 _EPILOG = r"(?s)(?:\s|<!--.*?-->|<\?.*?\?>)*$"
+# A whole document that is a single self-closing root element.
+_SELF_CLOSING_DOC = r"(?s)^" + _PROLOG + r"<[A-Za-z_][\w.:\-]*(?:\s[^<>]*)?/>$"
 
 
 def _nonempty(col: Column) -> Column:
@@ -167,7 +169,11 @@ def parse_payloads(raw: DataFrame, extra_paths: dict[str, str] | None = None) ->
     qname = F.regexp_extract(t, _ROOT_QNAME, 1)
     local = F.regexp_extract(t, _ROOT_QNAME, 2)
     tail = F.regexp_replace(F.regexp_replace(t, _EPILOG, ""), r"\s+>$", ">")
-    closed = F.endswith(tail, F.concat(F.lit("</"), qname, F.lit(">"))) | F.endswith(tail, F.lit("/>"))
+    # The root's end tag must close the text, and occur only there: two
+    # documents written one after the other are not one document.
+    end_tag = F.concat(F.lit("</"), qname, F.lit(">"))
+    closes_once = F.endswith(tail, end_tag) & (F.instr(tail, end_tag) == F.length(tail) - F.length(end_tag) + 1)
+    closed = closes_once | tail.rlike(_SELF_CLOSING_DOC)
     parsed = decoded.withColumns(
         {
             "_x": F.from_xml(t, notice_schema(raw.sparkSession, extra_paths), XML_OPTIONS),
