@@ -144,16 +144,69 @@ def _leaf_is_struct(schema: StructType, steps: list[str]) -> bool:
     return isinstance(dtype, StructType)
 
 
-def decode_payloads(raw: DataFrame) -> DataFrame:
-    """Add the payload as text, its fingerprint and the prolog checks."""
-    text = F.col("content").cast("string")
-    return raw.withColumns(
-        {
+def _expression_cache(spark) -> dict:
+    """Per-JVM cache of built expressions.
+
+    The shredding expressions are large trees of higher-order functions;
+    building them from Python costs hundreds of gateway round trips.  They are
+    unresolved (independent of any DataFrame), so each is built once per JVM
+    and reused by every job of the process.
+    """
+    gateway = spark.sparkContext._gateway
+    if _CACHE.get("gateway") is not gateway:
+        _CACHE.clear()
+        _CACHE["gateway"] = gateway
+    return _CACHE
+
+
+_CACHE: dict = {}
+
+
+def _paths_key(extra_paths: dict[str, str] | None) -> tuple:
+    return tuple(sorted((extra_paths or {}).items()))
+
+
+def _parse_columns(spark, extra_paths: dict[str, str] | None):
+    cache = _expression_cache(spark)
+    key = ("parse", _paths_key(extra_paths))
+    if key not in cache:
+        text = F.col("content").cast("string")
+        decoded = {
             "content_hash": content_hash(F.col("content")),
             "xml_size": byte_size(F.col("content")),
             "_text": F.when(F.is_valid_utf8(text), text),
         }
-    )
+        t = F.col("_text")
+        qname = F.regexp_extract(t, _ROOT_QNAME, 1)
+        local = F.regexp_extract(t, _ROOT_QNAME, 2)
+        tail = F.regexp_replace(F.regexp_replace(t, _EPILOG, ""), r"\s+>$", ">")
+        # The root's end tag must close the text, and occur only there: two
+        # documents written one after the other are not one document.
+        end_tag = F.concat(F.lit("</"), qname, F.lit(">"))
+        closes_once = F.endswith(tail, end_tag) & (F.instr(tail, end_tag) == F.length(tail) - F.length(end_tag) + 1)
+        closed = closes_once | tail.rlike(_SELF_CLOSING_DOC)
+        parsed = {
+            "_x": F.from_xml(t, notice_schema(spark, extra_paths), XML_OPTIONS),
+            "_root": F.nullif(local, F.lit("")),
+            "_closed": F.coalesce(closed, F.lit(False)),
+            "_doctype": F.coalesce(t.rlike(_DOCTYPE), F.lit(False)),
+        }
+        well_formed = (
+            t.isNotNull()
+            & F.col("_x").isNotNull()
+            & F.col("_x._corrupt_record").isNull()
+            & F.col("_root").isNotNull()
+            & F.col("_closed")
+            & ~F.col("_doctype")
+        )
+        cache[key] = (decoded, parsed, well_formed)
+    return cache[key]
+
+
+def decode_payloads(raw: DataFrame) -> DataFrame:
+    """Add the payload as text, its fingerprint and the prolog checks."""
+    decoded, _, _ = _parse_columns(raw.sparkSession, None)
+    return raw.withColumns(decoded)
 
 
 def parse_payloads(raw: DataFrame, extra_paths: dict[str, str] | None = None) -> DataFrame:
@@ -164,32 +217,8 @@ def parse_payloads(raw: DataFrame, extra_paths: dict[str, str] | None = None) ->
     it declares no document type, and nothing but comments, processing
     instructions or white space follows the root element.
     """
-    decoded = decode_payloads(raw)
-    t = F.col("_text")
-    qname = F.regexp_extract(t, _ROOT_QNAME, 1)
-    local = F.regexp_extract(t, _ROOT_QNAME, 2)
-    tail = F.regexp_replace(F.regexp_replace(t, _EPILOG, ""), r"\s+>$", ">")
-    # The root's end tag must close the text, and occur only there: two
-    # documents written one after the other are not one document.
-    end_tag = F.concat(F.lit("</"), qname, F.lit(">"))
-    closes_once = F.endswith(tail, end_tag) & (F.instr(tail, end_tag) == F.length(tail) - F.length(end_tag) + 1)
-    closed = closes_once | tail.rlike(_SELF_CLOSING_DOC)
-    parsed = decoded.withColumns(
-        {
-            "_x": F.from_xml(t, notice_schema(raw.sparkSession, extra_paths), XML_OPTIONS),
-            "_root": F.nullif(local, F.lit("")),
-            "_closed": F.coalesce(closed, F.lit(False)),
-            "_doctype": F.coalesce(t.rlike(_DOCTYPE), F.lit(False)),
-        }
-    )
-    well_formed = (
-        t.isNotNull()
-        & F.col("_x").isNotNull()
-        & F.col("_x._corrupt_record").isNull()
-        & F.col("_root").isNotNull()
-        & F.col("_closed")
-        & ~F.col("_doctype")
-    )
+    decoded, parsed_cols, well_formed = _parse_columns(raw.sparkSession, extra_paths)
+    parsed = raw.withColumns(decoded).withColumns(parsed_cols)
     return parsed.withColumn("well_formed", well_formed).withColumn(
         "root_type", F.when(F.col("well_formed"), F.col("_root"))
     ).drop("_text", "_closed", "_doctype", "_root")
@@ -313,34 +342,19 @@ def _false() -> Column:
     return F.lit(False)
 
 
-def shred_notices(raw: DataFrame, extra_paths: dict[str, str] | None = None) -> DataFrame:
-    """Parse and shred every landed copy (one output row per input row).
+def _shred_columns(spark, extra_paths: dict[str, str] | None) -> dict:
+    """The computed columns of each shredding step (see :func:`shred_notices`),
+    built once per JVM."""
+    cache = _expression_cache(spark)
+    key = ("shred", _paths_key(extra_paths))
+    if key in cache:
+        return cache[key]
 
-    Input needs ``content``; every other input column passes through.  Adds
-    ``content_hash``, ``xml_size``, ``well_formed``, the header fields and
-    the arrays ``orgs``, ``buyer_refs``, ``tps``, ``lts``, ``scs``, ``lrs``
-    and ``parties`` (the ordered role rows).  ``rejected_content`` keeps the
-    bytes of malformed copies only.  With ``extra_paths`` (field name -> path
-    of local element names below the root) a ``fields`` array of
-    ``(field, value)`` is added from the same parse.
-    """
-    passthrough = [c for c in raw.columns if c != "content"]
-    parsed = parse_payloads(raw, extra_paths)
     x = F.col("_x")
     ext = descend(x["UBLExtensions"], "UBLExtension", "ExtensionContent", "EformsExtension")
-
-    stage1 = parsed.select(
-        *passthrough,
-        "content_hash",
-        "xml_size",
-        "well_formed",
-        "root_type",
+    step1 = [
         F.when(~F.col("well_formed"), F.col("content")).alias("rejected_content"),
-        *(
-            [_extra_fields(x, extra_paths, notice_schema(raw.sparkSession, extra_paths)).alias("fields")]
-            if extra_paths
-            else []
-        ),
+        *([_extra_fields(x, extra_paths, notice_schema(spark, extra_paths)).alias("fields")] if extra_paths else []),
         *[
             F.when(F.col("well_formed"), first_text(x[src])).alias(dst)
             for src, dst in [
@@ -359,53 +373,47 @@ def shred_notices(raw: DataFrame, extra_paths: dict[str, str] | None = None) ->
                 F.transform(descend(x["ContractingParty"], "Party", "PartyIdentification", "ID"), element_text)
             ),
         ).alias("buyer_refs"),
-    )
+    ]
 
     nr = descend(F.col("_ext"), "NoticeResult")
-    stage2 = stage1.select(
-        *[c for c in stage1.columns if c != "_ext"],
+    step2 = [
         _empty_if_null(_organization_entries(F.col("_ext"))).alias("_orgs"),
         _empty_if_null(_tendering_party_entries(nr)).alias("_tps"),
         _empty_if_null(_lot_tender_entries(nr)).alias("_lts"),
         _empty_if_null(_settled_contract_entries(nr)).alias("_scs"),
         _empty_if_null(_lot_result_entries(nr)).alias("_lrs"),
-    )
+    ]
 
-    stage3 = stage2.select(
-        *[c for c in stage2.columns if not c.startswith("_")],
+    # Field order of the organisation entries as published.
+    org_fields = [
+        "org_id", "name", "orgnr", "orgnr_raw", "size_code", "street", "city",
+        "postal_code", "country", "nuts", "email", "website",
+    ]
+    step3 = [
         F.transform(
             keep_last_at_first(F.col("_orgs"), "org_id"),
-            lambda o: o.withField("orgnr", normalize_orgnr(o["orgnr_raw"])),
+            lambda o: F.struct(*[(normalize_orgnr(o["orgnr_raw"]) if f == "orgnr" else o[f]).alias(f) for f in org_fields]),
         ).alias("orgs"),
         keep_last_at_first(F.col("_tps"), "tp_id").alias("tps"),
         keep_last_at_first(F.col("_lts"), "lt_id").alias("_lts"),
         keep_last_at_first(F.col("_scs"), "sc_id").alias("scs"),
         keep_last_at_first(F.col("_lrs"), "lr_id").alias("lrs"),
-    )
-    # Field order of the organisation entries as published.
-    org_fields = [
-        "org_id", "name", "orgnr", "orgnr_raw", "size_code", "street", "city",
-        "postal_code", "country", "nuts", "email", "website",
     ]
-    stage3 = stage3.withColumn("orgs", F.transform("orgs", lambda o: F.struct(*[o[f].alias(f) for f in org_fields])))
 
     winning = F.filter(F.transform(F.col("scs"), lambda s: s["winning_tender_id"]), _nonempty)
-    stage4 = stage3.select(
-        *[c for c in stage3.columns if c != "_lts"],
-        F.transform(
-            F.col("_lts"),
-            lambda lt: F.struct(
-                lt["lt_id"].alias("lt_id"),
-                lt["tp_id"].alias("tp_id"),
-                lt["value"].alias("value"),
-                lt["currency"].alias("currency"),
-                F.coalesce(F.array_contains(winning, lt["lt_id"]), _false()).alias("is_winning"),
-                F.get(
-                    F.filter(F.col("lrs"), lambda r: F.array_contains(r["all_tender_ids"], lt["lt_id"])), 0
-                )["lot_id"].alias("lot_id"),
-            ),
-        ).alias("lts"),
-    )
+    step4 = F.transform(
+        F.col("_lts"),
+        lambda lt: F.struct(
+            lt["lt_id"].alias("lt_id"),
+            lt["tp_id"].alias("tp_id"),
+            lt["value"].alias("value"),
+            lt["currency"].alias("currency"),
+            F.coalesce(F.array_contains(winning, lt["lt_id"]), _false()).alias("is_winning"),
+            F.get(
+                F.filter(F.col("lrs"), lambda r: F.array_contains(r["all_tender_ids"], lt["lt_id"])), 0
+            )["lot_id"].alias("lot_id"),
+        ),
+    ).alias("lts")
 
     orgs = F.col("orgs")
 
@@ -432,7 +440,39 @@ def shred_notices(raw: DataFrame, extra_paths: dict[str, str] | None = None) ->
         lambda b: _party(F.lit("buyer"), b, orgs, _null(), _null(), _null(), _null(), _false(), _false()),
     )
     parties = F.concat(_empty_if_null(buyers), F.flatten(F.transform(F.col("lts"), tender_rows)))
-    return stage4.withColumn("parties", F.when(F.col("well_formed"), parties))
+    cache[key] = {
+        "step1": step1,
+        "step2": step2,
+        "step3": step3,
+        "step4": step4,
+        "parties": F.when(F.col("well_formed"), parties),
+    }
+    return cache[key]
+
+
+def shred_notices(raw: DataFrame, extra_paths: dict[str, str] | None = None) -> DataFrame:
+    """Parse and shred every landed copy (one output row per input row).
+
+    Input needs ``content``; every other input column passes through.  Adds
+    ``content_hash``, ``xml_size``, ``well_formed``, the header fields and
+    the arrays ``orgs``, ``buyer_refs``, ``tps``, ``lts``, ``scs``, ``lrs``
+    and ``parties`` (the ordered role rows).  ``rejected_content`` keeps the
+    bytes of malformed copies only.  With ``extra_paths`` (field name -> path
+    of local element names below the root) a ``fields`` array of
+    ``(field, value)`` is added from the same parse.
+
+    Steps: (1) header fields and the extension element from the parse;
+    (2) raw entity lists; (3) entity lists deduplicated by id; (4) lot tenders
+    with their winning flag and lot; then the ordered party rows.
+    """
+    cols = _shred_columns(raw.sparkSession, extra_paths)
+    passthrough = [c for c in raw.columns if c != "content"]
+    parsed = parse_payloads(raw, extra_paths)
+    stage1 = parsed.select(*passthrough, "content_hash", "xml_size", "well_formed", "root_type", *cols["step1"])
+    stage2 = stage1.select(*[c for c in stage1.columns if c != "_ext"], *cols["step2"])
+    stage3 = stage2.select(*[c for c in stage2.columns if not c.startswith("_")], *cols["step3"])
+    stage4 = stage3.select(*[c for c in stage3.columns if c != "_lts"], cols["step4"])
+    return stage4.withColumn("parties", cols["parties"])
 
 
 DOC_COLUMNS = [
