@@ -35,8 +35,14 @@ from ..schemas import NOTICE_XML_DDL, XML_OPTIONS
 _PROLOG = r"\x{feff}?(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE(?:[^\[>]|\[.*?\])*>)*"
 _ROOT_QNAME = r"(?s)^" + _PROLOG + r"<((?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*))"
 _DOCTYPE = r"(?s)^\x{feff}?(?:\s|<\?.*?\?>|<!--.*?-->)*<!DOCTYPE"
-# Trailing comments, processing instructions and white space after the root.
-_EPILOG = r"(?s)(?:\s|<!--.*?-->|<\?.*?\?>)*$"
+# Trailing comments, processing instructions and white space after the root
+# (a comment body may hold no "--", an instruction body no "?>").
+_EPILOG = r"(?s)(?:\s|<!--(?:(?!--).)*-->|<\?(?:(?!\?>).)*\?>)*$"
+# What may follow the root's end tag, read backwards from the end of the text:
+# comments and processing instructions (strict: a comment body without '--'
+# and not ending in '-', an instruction body without '?>' or '<?'), white
+# space, then the tag's '>' with optional white space before it.
+_REVERSED_END = r"(?s)^(?:\s|>--(?!-)(?:(?!--).)*--!<|>\?(?:(?!\?<|>\?).)*\?<)*>\s*$"
 # A whole document that is a single self-closing root element.
 _SELF_CLOSING_DOC = r"(?s)^" + _PROLOG + r"<[A-Za-z_][\w.:\-]*(?:\s[^<>]*)?/>$"
 
@@ -179,17 +185,35 @@ def _parse_columns(spark, extra_paths: dict[str, str] | None):
         t = F.col("_text")
         qname = F.regexp_extract(t, _ROOT_QNAME, 1)
         local = F.regexp_extract(t, _ROOT_QNAME, 2)
-        tail = F.regexp_replace(F.regexp_replace(t, _EPILOG, ""), r"\s+>$", ">")
         # The root's end tag must close the text, and occur only there: two
         # documents written one after the other are not one document.
         end_tag = F.concat(F.lit("</"), qname, F.lit(">"))
+        # Fast check, touching only the end of the text: find the root's last
+        # end tag by searching the reversed text, and require that only white
+        # space, '>' and strict comments or processing instructions follow it.
+        open_end = F.concat(F.lit("</"), qname)
+        from_end = F.instr(F.reverse(t), F.reverse(open_end))
+        last_end = F.length(t) - from_end - F.length(open_end) + 2
+        after_rev = F.reverse(F.right(t, from_end - 1))
+        first_exact = F.instr(t, end_tag)
+        fast_closed = (
+            (F.length(qname) > 0)
+            & (from_end > 0)
+            & after_rev.rlike(_REVERSED_END)
+            & ((first_exact == 0) | (first_exact == last_end))
+        )
+        # Full check over the whole text.  It sits in a CASE branch so that it
+        # runs only for the rare copies the fast check refuses.
+        tail = F.regexp_replace(F.regexp_replace(t, _EPILOG, ""), r"\s+>$", ">")
         closes_once = F.endswith(tail, end_tag) & (F.instr(tail, end_tag) == F.length(tail) - F.length(end_tag) + 1)
-        closed = closes_once | tail.rlike(_SELF_CLOSING_DOC)
+        closed = F.when(F.coalesce(fast_closed, F.lit(False)), F.lit(True)).otherwise(
+            closes_once | tail.rlike(_SELF_CLOSING_DOC)
+        )
         parsed = {
             "_x": F.from_xml(t, notice_schema(spark, extra_paths), XML_OPTIONS),
             "_root": F.nullif(local, F.lit("")),
             "_closed": F.coalesce(closed, F.lit(False)),
-            "_doctype": F.coalesce(t.rlike(_DOCTYPE), F.lit(False)),
+            "_doctype": F.coalesce((F.instr(t, "<!DOCTYPE") > 0) & t.rlike(_DOCTYPE), F.lit(False)),
         }
         well_formed = (
             t.isNotNull()

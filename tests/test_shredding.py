@@ -173,6 +173,32 @@ def test_malformed_copies_are_rejected(spark):
     assert rejected == 4
 
 
+def test_document_end_checks_match_the_xml_parser(spark):
+    """The end of a document is checked on its tail first and over the whole
+    text only when that fails; both must agree with a real XML parser."""
+    # Made-up documents, built to probe what may follow the root element.
+    body = '<n:ContractNotice xmlns:n="urn:x"><ID>x</ID></n:ContractNotice>'
+    docs = [
+        body,
+        body + "\n  <!-- trailing comment -->\n<?pi data?>  \n",
+        body.replace("</n:ContractNotice>", "</n:ContractNotice   >") + "\n",
+        body + "<!-- closes </n:ContractNotice> again -->",
+        body + "<!-- a -- b -->",
+        body + "<?pi a ?> b ?>",
+        body + "</n:ContractNotice>",
+        body + "<!-- open",
+        body + "x",
+        "<ContractNotice><ID>x</ID><Inner>t</Inner></ContractNotice><!---->",
+        "<ContractNotice><ID>x</ID></ContractNoticeX>",
+        '<?xml version="1.0"?><!-- <!DOCTYPE not really --><ContractNotice/>',
+    ]
+    rows = [(f"2026-3{i:05d}", i, doc) for i, doc in enumerate(docs)]
+    shredded = shred_notices(_raw(spark, rows))
+    flags = {r["notice_id"]: r["well_formed"] for r in shredded.select("notice_id", "well_formed").collect()}
+    for notice_id, _, doc in rows:
+        assert flags[notice_id] == (ref.parse(doc.encode("utf-8")) is not None), doc
+
+
 def test_normalize_orgnr_laws(spark):
     from tenderlake.functions.orgnr import normalize_orgnr
 
