@@ -120,21 +120,18 @@ def page_hits(
     top = min(page * size, cap)
     low = (page - 1) * size
     order = sort_order(sort_by, text)
-    totals = hits.agg(F.count(F.lit(1)).alias("num_hits_total")).withColumn(
-        "num_hits_accessible", F.least(F.col("num_hits_total"), F.lit(cap).cast("long"))
-    )
+    # The total is an uncorrelated scalar subquery: computed once, no join.
+    total = hits.agg(F.count(F.lit(1))).scalar()
     if low >= top:
         ranked = hits.select("notice_id", F.lit(None).cast("long").alias("rank")).where(F.lit(False))
     else:
         # The ranked set is at most `cap` rows, so one task may number it.
         ranked = hits.orderBy(*order).limit(top).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
         ranked = ranked.where(F.col("rank") > low).select("notice_id", "rank")
-    # The totals are one row; attach them by a constant key.
-    one = F.lit(1).alias("_k")
-    return (
-        ranked.select("*", one)
-        .join(F.broadcast(totals.select("*", one)), "_k")
-        .select("notice_id", "rank", "num_hits_total", "num_hits_accessible")
+    return ranked.select(
+        "notice_id", "rank",
+        total.alias("num_hits_total"),
+        F.least(total, F.lit(cap).cast("long")).alias("num_hits_accessible"),
     )
 
 

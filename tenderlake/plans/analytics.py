@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_of
@@ -19,7 +19,8 @@ from ..operators import cdc, roles
 from ..operators.money import bid_values as bid_values_op
 from ..operators.money import decimal_value
 from .common import DEFAULT_RUN_TS, Sources
-from .state import BROADCAST_ID_LIMIT, _merge_all_copies
+from ..session import scratch_path
+from .state import BROADCAST_ID_LIMIT, _merge_all_copies, materialize
 
 # Corporate event types as announced (lower-cased) and what they mean.
 MERGER = "fusjon"
@@ -96,8 +97,6 @@ def win_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_changes(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Change events (all landed copies against state) whose first buyer is watched."""
-    from ..session import scratch_path
-
     s = Sources(spark, data_dir)
     changelog = _merge_all_copies(spark, data_dir, run_ts, "recheck", scratch_path(spark, "portfolio_changes"))[2]
     events = changelog.where(F.col("buyer_orgnr").isNotNull())
@@ -109,17 +108,29 @@ def bid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subcontractor_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prime-to-subcontractor pairs on the same tender (pairs are per tender,
-    so the join is keyed on (notice_id, tender_id), never on a company)."""
-    rows = roles.resolve_roles(Sources(spark, data_dir).current).where(F.col("orgnr").isNotNull())
-    primes = rows.where(F.col("role").isin("winner", "tenderer")).select(
-        "notice_id", "tender_id", F.col("orgnr").alias("prime_orgnr"), F.col("is_winner").alias("_won")
-    )
-    subs = rows.where(F.col("role") == "subcontractor").select(
-        "notice_id", "tender_id", F.col("orgnr").alias("sub_orgnr")
+    """Prime-to-subcontractor pairs on the same tender.
+
+    A tender's bidders and subcontractors live in one notice, so the pairs are
+    formed inside each current copy's row (no self-join, one parse); only the
+    per-pair counts shuffle, keyed by the pair.
+    """
+    current = Sources(spark, data_dir).current
+    primes = F.filter("parties", lambda p: p["role"].isin("winner", "tenderer") & p["orgnr"].isNotNull())
+    subs = F.filter("parties", lambda p: (p["role"] == "subcontractor") & p["orgnr"].isNotNull())
+    pairs = F.flatten(
+        F.transform(
+            primes,
+            lambda b: F.transform(
+                F.filter(subs, lambda c: c["tender_id"] == b["tender_id"]),
+                lambda c: F.struct(
+                    b["orgnr"].alias("prime_orgnr"), c["orgnr"].alias("sub_orgnr"),
+                    b["tender_id"].alias("tender_id"), b["is_winner"].alias("_won"),
+                ),
+            ),
+        )
     )
-    pairs = primes.join(subs, ["notice_id", "tender_id"])
-    return pairs.groupBy("prime_orgnr", "sub_orgnr").agg(
+    rows = current.select("notice_id", F.explode(pairs).alias("p")).select("notice_id", "p.*")
+    return rows.groupBy("prime_orgnr", "sub_orgnr").agg(
         F.count_distinct("notice_id", "tender_id").alias("tenders"),
         F.count_distinct(F.when(F.col("_won"), F.struct("notice_id", "tender_id"))).alias("tenders_won"),
     )
@@ -144,8 +155,13 @@ def buyer_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = winners.join(buyers, "notice_id").groupBy("supplier_orgnr", "buyer_orgnr").agg(
         F.count_distinct("notice_id").alias("notices_won")
     )
-    total = F.sum("notices_won").over(Window.partitionBy("supplier_orgnr"))
-    return pairs.withColumn("share", F.col("notices_won") / total)
+    # Per-supplier totals as an aggregate joined back (it combines map-side and
+    # the join can be split by skew handling; a window would hold a busy
+    # supplier's pairs in one task).
+    totals = pairs.groupBy("supplier_orgnr").agg(F.sum("notices_won").alias("_total"))
+    return pairs.join(totals, "supplier_orgnr").select(
+        "supplier_orgnr", "buyer_orgnr", "notices_won", (F.col("notices_won") / F.col("_total")).alias("share")
+    )
 
 
 def company_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,6 +280,21 @@ def bid_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _dated_party_rows(s: Sources, root: str) -> DataFrame:
+    """Party rows (with a known orgnr) of every current copy, each carrying its
+    notice's publication day.  Resolved from one parse and written once under
+    ``root``, since several branches of a job read them."""
+    dated = cdc.with_hits(s.current, s.landed_hits).select(
+        "notice_id",
+        day_of(cdc.publication_date(F.col("issue_date"), F.col("_has_hit"), F.col("_hit_publication"))).alias("_day"),
+        F.posexplode("parties").alias("party_pos", "p"),
+    )
+    rows = dated.select("notice_id", "_day", F.col("party_pos").cast("int").alias("party_pos"), "p.*").where(
+        F.col("orgnr").isNotNull()
+    )
+    return materialize(rows, root, "dated_parties")
+
+
 def lien_signals(
     spark: SparkSession,
     data_dir: str,
@@ -281,10 +312,7 @@ def lien_signals(
     def in_window(c: Column) -> Column:
         return c.between(F.lit(start), F.lit(as_of))
 
-    dates = cdc.notice_rows(s.current, s.landed_hits, run_ts).select(
-        "notice_id", day_of(F.col("publication_date")).alias("_day")
-    )
-    rows = roles.resolve_roles(s.current).where(F.col("orgnr").isNotNull()).join(dates, "notice_id", "left")
+    rows = _dated_party_rows(s, scratch_path(spark, "lien_signals"))
     recent_win = (F.col("role") == "winner") & F.coalesce(in_window(F.col("_day")), F.lit(False))
     large_win = recent_win & (F.col("currency") == "NOK") & (decimal_value(F.col("tender_value")) >= F.lit(large))
     per_org = rows.groupBy("orgnr").agg(
