@@ -256,3 +256,133 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
             for x in (F.col(c), F.when(same, F.col(c) - F.col(f"_prev_{c}")).alias(c.replace("n_", "") + "_delta"))
         ],
     )
+
+
+def supplier_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer and year: the suppliers winning from that buyer, and how many
+    of them win from it for the first time.
+
+    A win is a (buyer, supplier, notice) triple from stored parties, the buyer
+    being any buyer of the notice with an orgnr; its year is that of the
+    notice's publication date, and wins without a readable date are left out.
+    A supplier is new in the year of its first win from that buyer.
+    """
+    s = Sources(spark, data_dir)
+    p = s.parties.where(F.col("orgnr").isNotNull())
+    buyers = p.where(F.col("role") == "buyer").select("notice_id", F.col("orgnr").alias("buyer_orgnr")).distinct()
+    winners = p.where(F.col("role") == "winner").select("notice_id", F.col("orgnr").alias("supplier_orgnr")).distinct()
+    days = s.notices.select("notice_id", day_of(F.col("publication_date")).alias("day")).where(F.col("day").isNotNull())
+    # Both sides of the buyer-winner join are keyed by notice: the pairs are
+    # those of one notice, bounded by its document.
+    wins = buyers.join(winners, "notice_id").join(days, "notice_id")
+    yearly = wins.select("buyer_orgnr", "supplier_orgnr", F.year("day").alias("year")).distinct()
+    first = yearly.groupBy("buyer_orgnr", "supplier_orgnr").agg(F.min("year").alias("_first_year"))
+    return (
+        yearly.join(first, ["buyer_orgnr", "supplier_orgnr"])
+        .groupBy("buyer_orgnr", "year")
+        .agg(
+            F.count(F.lit(1)).alias("suppliers"),
+            F.count_if(F.col("year") == F.col("_first_year")).alias("new_suppliers"),
+        )
+        .withColumn("new_supplier_share", F.col("new_suppliers") / F.col("suppliers"))
+    )
+
+
+SUPPLIER_ENTRY_SQL = """
+WITH p AS (SELECT * FROM party_state WHERE orgnr IS NOT NULL),
+days AS (
+  SELECT notice_id,
+         CASE WHEN length(substr(publication_date, 1, 10)) = 10
+              THEN try_strptime(substr(publication_date, 1, 10), '%Y-%m-%d')::DATE END AS day
+  FROM notice_state
+), yearly AS (
+  SELECT DISTINCT b.orgnr AS buyer_orgnr, w.orgnr AS supplier_orgnr, year(d.day) AS year
+  FROM p b JOIN p w ON b.notice_id = w.notice_id AND b.role = 'buyer' AND w.role = 'winner'
+  JOIN days d ON d.notice_id = b.notice_id
+  WHERE d.day IS NOT NULL
+), firsts AS (
+  SELECT buyer_orgnr, supplier_orgnr, min(year) AS first_year FROM yearly GROUP BY 1, 2
+)
+SELECT y.buyer_orgnr, y.year, count(*) AS suppliers,
+       count(*) FILTER (WHERE y.year = f.first_year) AS new_suppliers,
+       (count(*) FILTER (WHERE y.year = f.first_year))::DOUBLE / count(*) AS new_supplier_share
+FROM yearly y JOIN firsts f USING (buyer_orgnr, supplier_orgnr)
+GROUP BY 1, 2
+"""
+
+
+def award_value_vs_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each award notice's awarded value against the estimate published for
+    its procedure.
+
+    The awarded value is, per currency, the sum of the award's distinct
+    winning tenders (a consortium's tender counts once).  The estimate is the
+    amount of the search hit of the procedure's competition notice, the one
+    published first (ties and missing dates: smallest notice id; hits without
+    an amount are passed over).  ``award_to_estimate`` is the ratio when both
+    are in the same currency and the estimate is above zero.  Award notices
+    come from the current copies; one with no valued winning tender gives no
+    row, one whose procedure has no estimate gets null estimate columns.
+    """
+    s = Sources(spark, data_dir)
+    winners = F.filter(
+        "parties",
+        lambda p: (p["role"] == "winner") & p["tender_id"].isNotNull() & p["currency"].isNotNull()
+        & decimal_value(p["tender_value"]).isNotNull(),
+    )
+    tenders = F.array_distinct(
+        F.transform(
+            winners,
+            lambda p: F.struct(
+                p["tender_id"].alias("tender_id"), p["currency"].alias("currency"),
+                decimal_value(p["tender_value"]).alias("value"),
+            ),
+        )
+    )
+    # One narrow row per current copy, written once: both the awards and the
+    # competition notices are read from it, so the XML is parsed once.
+    per_notice = materialize(
+        s.current.where(_has_text(F.col("procedure_id"))).select(
+            "notice_id", "root_type", "procedure_id", primary_buyer_columns()[0], tenders.alias("tenders")
+        ),
+        scratch_path(spark, "award_value_vs_estimate"),
+        "notices",
+    )
+    awarded = (
+        per_notice.where(F.col("root_type") == AWARD)
+        .select("notice_id", "procedure_id", "buyer_orgnr", F.explode("tenders").alias("t"))
+        .groupBy("notice_id", "procedure_id", "buyer_orgnr", F.col("t.currency").alias("currency"))
+        .agg(F.count(F.lit(1)).alias("winning_tenders"), F.sum("t.value").alias("awarded_value"))
+    )
+    hits = s.landed_hits.where(F.col("amount").isNotNull()).select(
+        "notice_id", "amount", F.col("currency").alias("_hit_currency"), "publication_date"
+    )
+    estimates = (
+        per_notice.where(F.col("root_type") == COMPETITION)
+        .select("notice_id", "procedure_id")
+        .join(hits, "notice_id")
+        .groupBy("procedure_id")
+        .agg(
+            F.min_by(
+                F.struct(
+                    F.col("notice_id").alias("estimate_notice_id"),
+                    F.col("amount").alias("estimated_value"),
+                    F.col("_hit_currency").alias("estimate_currency"),
+                ),
+                F.struct(F.coalesce(F.col("publication_date"), F.lit("9999")), F.col("notice_id")),
+            ).alias("_e")
+        )
+    )
+    same = (F.col("currency") == F.col("_e.estimate_currency")) & (F.col("_e.estimated_value") > 0)
+    return awarded.join(estimates, "procedure_id", "left").select(
+        F.col("notice_id").alias("award_id"),
+        "procedure_id",
+        "buyer_orgnr",
+        "currency",
+        "winning_tenders",
+        "awarded_value",
+        F.col("_e.estimate_notice_id").alias("estimate_notice_id"),
+        F.col("_e.estimated_value").alias("estimated_value"),
+        F.col("_e.estimate_currency").alias("estimate_currency"),
+        F.when(same, F.col("awarded_value").cast("double") / F.col("_e.estimated_value")).alias("award_to_estimate"),
+    )

@@ -138,3 +138,46 @@ def test_change_history_matches_brute_force(spark, request, folder):
             prev = (seq, h, counts)
     df = markets.change_history(spark, data_dir)
     assert bag(spark_rows(df)) == bag(expected)
+
+
+@pytest.mark.parametrize("folder", ["odd", "small"])
+def test_award_value_vs_estimate_matches_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    pages = spark.read.parquet(os.path.join(data_dir, "search_pages.parquet"))
+    hits = {
+        r["notice_id"]: r
+        for r in land_search_hits(pages).select("notice_id", "amount", "currency", "publication_date").collect()
+    }
+    awards, competitions = [], defaultdict(list)
+    for notice_id, root in ref.current_roots(_records(data_dir)).items():
+        procedure = ref.first_text([root], "ContractFolderID")
+        if procedure in (None, ""):
+            continue
+        kind = ref.local(root.tag)
+        if kind == "ContractNotice":
+            hit = hits.get(notice_id)
+            if hit is not None and hit["amount"] is not None:
+                competitions[procedure].append(((hit["publication_date"] or "9999", notice_id), hit))
+        elif kind == "ContractAwardNotice":
+            rows = ref.resolve_roles(root)
+            valued = {
+                (tender, currency, _value(value))
+                for role, _, _, _, _, tender, value, currency, *_ in rows
+                if role == "winner" and tender is not None and currency is not None and _value(value) is not None
+            }
+            per_currency = defaultdict(list)
+            for _, currency, v in valued:
+                per_currency[currency].append(v)
+            for currency, values in per_currency.items():
+                awards.append((notice_id, procedure, _first_buyer_orgnr(rows), currency, len(values), sum(values)))
+    expected = []
+    for notice_id, procedure, buyer, currency, n, total in awards:
+        est = min(competitions[procedure], key=lambda x: x[0])[1] if competitions.get(procedure) else None
+        if est is None:
+            expected.append((notice_id, procedure, buyer, currency, n, total, None, None, None, None))
+            continue
+        ratio = float(total) / est["amount"] if currency == est["currency"] and est["amount"] > 0 else None
+        expected.append((notice_id, procedure, buyer, currency, n, total, est["notice_id"], est["amount"], est["currency"], ratio))
+    df = markets.award_value_vs_estimate(spark, data_dir)
+    assert bag(spark_rows(df)) == bag(expected)
+    assert any(r[-1] is not None for r in expected) or folder == "odd"
