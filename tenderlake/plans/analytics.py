@@ -382,9 +382,16 @@ def link_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     comps = n.where((F.col("root_type") == "ContractNotice") & F.col("procedure_id").isNotNull() & (F.col("procedure_id") != "")).select(
         F.col("notice_id").alias("competition_id"), F.col("procedure_id").alias("_pid")
     )
-    return awards.join(comps, (F.col("procedure_id") == F.col("_pid")) & (F.col("procedure_id") != ""), "left").select(
+    # Awards without a procedure id link nothing; they skip the join rather
+    # than all hashing to the task of the null key.
+    linkable = F.col("procedure_id").isNotNull() & (F.col("procedure_id") != "")
+    unlinked = awards.where(~linkable | F.col("procedure_id").isNull()).select(
+        "award_id", "procedure_id", F.lit(None).cast("string").alias("competition_id")
+    )
+    linked = awards.where(linkable).join(comps, F.col("procedure_id") == F.col("_pid"), "left").select(
         "award_id", "procedure_id", "competition_id"
     )
+    return linked.unionByName(unlinked)
 
 
 def recover_orgnr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,14 +403,19 @@ def recover_orgnr(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("_norm").agg(F.count(F.lit(1)).alias("_n"), F.first("orgnr").alias("_orgnr"))
         .where(F.col("_n") == 1).select("_norm", "_orgnr")
     )
+    # Only rows missing an orgnr but carrying a name take part in the join;
+    # the rest pass through.  (Joining every row would give most of them a
+    # null key, and all null keys hash to one task.)
     p = s.parties.withColumn("_norm", F.when(F.col("orgnr").isNull(), normalize_name(F.col("name"))))
-    joined = p.join(unique, "_norm", "left")
-    recovered = F.col("orgnr").isNull() & F.col("_orgnr").isNotNull()
-    return joined.select(
+    kept = p.where(F.col("_norm").isNull()).select(
+        "notice_id", "role", "name", "lot_id", "orgnr", F.lit(False).alias("recovered")
+    )
+    looked_up = p.where(F.col("_norm").isNotNull()).join(unique, "_norm", "left").select(
         "notice_id", "role", "name", "lot_id",
-        F.when(recovered, F.col("_orgnr")).otherwise(F.col("orgnr")).alias("orgnr"),
-        recovered.alias("recovered"),
+        F.coalesce(F.col("orgnr"), F.col("_orgnr")).alias("orgnr"),
+        F.col("_orgnr").isNotNull().alias("recovered"),
     )
+    return kept.unionByName(looked_up)
 
 
 # ---------------------------------------------------------------------------

@@ -45,10 +45,19 @@ def award_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("procedure_id")
         .agg(F.min("day").alias("call_day"), F.lit(True).alias("_linked"))
     )
+    # Awards without a procedure id skip the join (null keys would all hash
+    # to one task) and come back unlinked.
+    all_awards = n.where(F.col("root_type") == AWARD).select("notice_id", "procedure_id", F.col("day").alias("award_day"))
+    linkable = _has_text(F.col("procedure_id"))
     awards = (
-        n.where(F.col("root_type") == AWARD)
-        .select("notice_id", "procedure_id", F.col("day").alias("award_day"))
+        all_awards.where(linkable)
         .join(calls, "procedure_id", "left")
+        .unionByName(
+            all_awards.where(~F.coalesce(linkable, F.lit(False))).select(
+                "procedure_id", "notice_id", "award_day",
+                F.lit(None).cast("date").alias("call_day"), F.lit(None).cast("boolean").alias("_linked"),
+            )
+        )
     )
     buyers = (
         s.parties.where((F.col("role") == "buyer") & F.col("orgnr").isNotNull())
