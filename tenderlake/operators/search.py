@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_of
+from ..session import scratch_path
 from .ranking import global_rank
 
 SORT_ORDERS = ("publication_date_desc", "publication_date_asc", "deadline", "relevance", "amount_asc", "amount_desc")
@@ -246,6 +247,11 @@ def plan_search_windows(
         .groupBy(day.alias("day"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # Every halving round reads the day counts; write them once (one row per
+    # day of the range) so the hits are parsed and counted a single time.
+    path = scratch_path(spark, "day_counts")
+    per_day.write.parquet(path)
+    per_day = spark.read.parquet(path)
     windows = chunk_windows(spark, start, end, days)
 
     def counted(w: DataFrame) -> DataFrame:
