@@ -72,7 +72,7 @@ def portfolio_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     by notice id then party position.  The list is the report itself, so it
     holds every matching row of the organisation."""
     s = Sources(spark, data_dir)
-    rows = _watched_only(roles.resolve_roles(s.current).where(F.col("orgnr").isNotNull()), s.watched())
+    rows = _watched_only(roles.resolve_roles(s.current_of("parties")).where(F.col("orgnr").isNotNull()), s.watched())
     entry = F.struct("notice_id", "party_pos", "role", "lot_id", "tender_value")
     return rows.groupBy("orgnr").agg(F.array_sort(F.collect_list(entry)).alias("_e")).select(
         "orgnr",
@@ -114,7 +114,7 @@ def subcontractor_links(spark: SparkSession, data_dir: str) -> DataFrame:
     formed inside each current copy's row (no self-join, one parse); only the
     per-pair counts shuffle, keyed by the pair.
     """
-    current = Sources(spark, data_dir).current
+    current = Sources(spark, data_dir).current_of("parties")
     primes = F.filter("parties", lambda p: p["role"].isin("winner", "tenderer") & p["orgnr"].isNotNull())
     subs = F.filter("parties", lambda p: (p["role"] == "subcontractor") & p["orgnr"].isNotNull())
     pairs = F.flatten(
@@ -272,7 +272,7 @@ def quality_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per notice, bidder and lot: the winning bid, else the first."""
-    rows = roles.resolve_roles(Sources(spark, data_dir).current).where(F.col("role").isin("winner", "tenderer"))
+    rows = roles.resolve_roles(Sources(spark, data_dir).current_of("parties")).where(F.col("role").isin("winner", "tenderer"))
     pick = F.struct("orgnr", "name", "role", "tender_value", "currency")
     order = F.struct(F.col("is_winner"), (-F.col("party_pos")).alias("_p"))
     return rows.groupBy("notice_id", "org_id", "lot_id").agg(F.max_by(pick, order).alias("_b")).select(
@@ -284,7 +284,7 @@ def _dated_party_rows(s: Sources, root: str) -> DataFrame:
     """Party rows (with a known orgnr) of every current copy, each carrying its
     notice's publication day.  Resolved from one parse and written once under
     ``root``, since several branches of a job read them."""
-    dated = cdc.with_hits(s.current, s.landed_hits).select(
+    dated = cdc.with_hits(s.current_of("issue_date", "parties"), s.landed_hits).select(
         "notice_id",
         day_of(cdc.publication_date(F.col("issue_date"), F.col("_has_hit"), F.col("_hit_publication"))).alias("_day"),
         F.posexplode("parties").alias("party_pos", "p"),

@@ -43,6 +43,13 @@ class Sources:
     def current(self) -> DataFrame:
         return current_copies(self.shredded)
 
+    def current_of(self, *columns: str) -> DataFrame:
+        """Current copies carrying only ``columns`` of the shredded document
+        (besides ``notice_id`` and ``arrival_seq``).  Choosing the current copy
+        shuffles one document per id and map task; narrowing it first keeps
+        the shuffle to what the job reads."""
+        return current_copies(self.shredded.select("notice_id", "arrival_seq", "well_formed", *columns))
+
     @cached_property
     def pages(self) -> DataFrame:
         return self.table("search_pages")

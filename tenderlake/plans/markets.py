@@ -137,7 +137,7 @@ def lot_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = Sources(spark, data_dir)
     codes = s.landed_hits.select("notice_id", F.array_distinct("cpv_codes").alias("_codes"))
-    lots = _bids_per_lot(s.current).join(codes, "notice_id", "left")
+    lots = _bids_per_lot(s.current_of("parties")).join(codes, "notice_id", "left")
     return (
         lots.select("buyer_orgnr", F.explode_outer("_codes").alias("cpv_code"), "tenders")
         .groupBy("buyer_orgnr", "cpv_code")
@@ -182,7 +182,7 @@ def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     rows = (
-        s.current.select("notice_id", primary_buyer_columns()[0], winners.alias("_w"))
+        s.current_of("parties").select("notice_id", primary_buyer_columns()[0], winners.alias("_w"))
         .where(F.col("buyer_orgnr").isNotNull())
         .select(
             "buyer_orgnr",
@@ -351,7 +351,7 @@ def award_value_vs_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     # One narrow row per current copy, written once: both the awards and the
     # competition notices are read from it, so the XML is parsed once.
     per_notice = materialize(
-        s.current.where(_has_text(F.col("procedure_id"))).select(
+        s.current_of("root_type", "procedure_id", "parties").where(_has_text(F.col("procedure_id"))).select(
             "notice_id", "root_type", "procedure_id", primary_buyer_columns()[0], tenders.alias("tenders")
         ),
         scratch_path(spark, "award_value_vs_estimate"),

@@ -16,76 +16,85 @@ from ..session import scratch_path
 from ..sources.raw import scan_raw_xml as scan_raw_xml_op
 from .common import DEFAULT_RUN_TS, Sources
 
+# Shredded columns the header table and the stored notice rows are built from.
+HEADER_COLUMNS = [
+    "root_type", "xml_id", "issue_date", "issue_time", "notice_type_code", "customization_id", "procedure_id",
+]
+NOTICE_ROW_SOURCES = [
+    "root_type", "notice_type_code", "issue_date", "procedure_id", "customization_id",
+    "content_hash", "xml_size", "orgs", "parties",
+]
+
 
 def resolve_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All party rows of each notice's current copy, in document order."""
-    return roles.resolve_roles(Sources(spark, data_dir).current)
+    return roles.resolve_roles(Sources(spark, data_dir).current_of("parties"))
 
 
 def resolve_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.resolve_buyers(Sources(spark, data_dir).current)
+    return roles.resolve_buyers(Sources(spark, data_dir).current_of("parties"))
 
 
 def resolve_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.resolve_bidders(Sources(spark, data_dir).current)
+    return roles.resolve_bidders(Sources(spark, data_dir).current_of("parties"))
 
 
 def resolve_subcontractors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.resolve_subcontractors(Sources(spark, data_dir).current)
+    return roles.resolve_subcontractors(Sources(spark, data_dir).current_of("parties"))
 
 
 def primary_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.primary_buyer(Sources(spark, data_dir).current)
+    return roles.primary_buyer(Sources(spark, data_dir).current_of("parties"))
 
 
 def notice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.notice_headers(Sources(spark, data_dir).current)
+    return roles.notice_headers(Sources(spark, data_dir).current_of(*HEADER_COLUMNS))
 
 
 def organizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.organizations(Sources(spark, data_dir).current)
+    return roles.organizations(Sources(spark, data_dir).current_of("orgs"))
 
 
 def buyer_refs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.buyer_refs(Sources(spark, data_dir).current)
+    return roles.buyer_refs(Sources(spark, data_dir).current_of("buyer_refs"))
 
 
 def tendering_parties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.tendering_parties(Sources(spark, data_dir).current)
+    return roles.tendering_parties(Sources(spark, data_dir).current_of("tps"))
 
 
 def lot_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.lot_tenders(Sources(spark, data_dir).current)
+    return roles.lot_tenders(Sources(spark, data_dir).current_of("lts"))
 
 
 def settled_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.settled_contracts(Sources(spark, data_dir).current)
+    return roles.settled_contracts(Sources(spark, data_dir).current_of("scs"))
 
 
 def lot_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.lot_results(Sources(spark, data_dir).current)
+    return roles.lot_results(Sources(spark, data_dir).current_of("lrs"))
 
 
 def mark_winning_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.mark_winning_tenders(Sources(spark, data_dir).current)
+    return roles.mark_winning_tenders(Sources(spark, data_dir).current_of("lts"))
 
 
 def assign_lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.assign_lots(Sources(spark, data_dir).current)
+    return roles.assign_lots(Sources(spark, data_dir).current_of("lts"))
 
 
 def party_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roles.party_rows(roles.resolve_roles(Sources(spark, data_dir).current))
+    return roles.party_rows(roles.resolve_roles(Sources(spark, data_dir).current_of("parties")))
 
 
 def normalize_orgnr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw organisation id of the pools with its cleaned form."""
-    orgs = roles.organizations(Sources(spark, data_dir).current)
+    orgs = roles.organizations(Sources(spark, data_dir).current_of("orgs"))
     return orgs.select("orgnr_raw").distinct().select("orgnr_raw", normalize_orgnr_col(F.col("orgnr_raw")).alias("orgnr"))
 
 
 def orgnr_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    orgs = roles.organizations(Sources(spark, data_dir).current)
+    orgs = roles.organizations(Sources(spark, data_dir).current_of("orgs"))
     return orgs.groupBy(orgnr_format_class(F.col("orgnr_raw")).alias("format_class")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -147,9 +156,9 @@ def parse_notices(spark: SparkSession, data_dir: str, out_root: str | None = Non
 def notice_rows(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Stored notice row of each current copy with its search hit."""
     src = Sources(spark, data_dir)
-    return cdc.notice_rows(src.current, src.landed_hits, run_ts)
+    return cdc.notice_rows(src.current_of(*NOTICE_ROW_SOURCES), src.landed_hits, run_ts)
 
 
 def supplier_wins_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value won and lost per supplier and currency, straight from the payloads."""
-    return supplier_values(roles.resolve_roles(Sources(spark, data_dir).current))
+    return supplier_values(roles.resolve_roles(Sources(spark, data_dir).current_of("parties")))
