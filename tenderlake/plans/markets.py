@@ -119,10 +119,18 @@ def _bids_per_lot(current: DataFrame) -> DataFrame:
             lambda p: F.struct(p["lot_id"].alias("lot_id"), p["tender_id"].alias("tender_id")),
         )
     )
+    # All bids of a notice sit in its row, so the per-lot counts are taken
+    # there too (bounded by the document, no shuffle).
+    per_lot = F.transform(
+        F.array_distinct(F.transform("_bids", lambda b: b["lot_id"])),
+        lambda lot: F.struct(
+            lot.alias("lot_id"), F.size(F.filter("_bids", lambda b: b["lot_id"] == lot)).cast("long").alias("tenders")
+        ),
+    )
     return (
-        current.select("notice_id", primary_buyer_columns()[0], F.explode(bids).alias("b"))
-        .groupBy("notice_id", "buyer_orgnr", F.col("b.lot_id").alias("lot_id"))
-        .agg(F.count(F.lit(1)).alias("tenders"))
+        current.select("notice_id", primary_buyer_columns()[0], bids.alias("_bids"))
+        .select("notice_id", "buyer_orgnr", F.explode(per_lot).alias("l"))
+        .select("notice_id", "buyer_orgnr", "l.lot_id", "l.tenders")
     )
 
 
