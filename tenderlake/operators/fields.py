@@ -24,5 +24,7 @@ def extract_fields(raw: DataFrame, paths: dict[str, str]) -> DataFrame:
     path's first match (absent or empty null, blank '').  The paths are read
     in the same single parse as the rest of the notice."""
     shredded = shred_notices(raw, extra_paths=paths)
-    current = current_copies(shredded, extra=["fields"])
+    # Only the fields travel to the current-copy choice, so nothing else of
+    # the shredded notice is computed or shuffled.
+    current = current_copies(shredded.select("notice_id", "arrival_seq", "well_formed", "fields"), extra=["fields"])
     return current.select("notice_id", F.explode("fields").alias("f")).select("notice_id", "f.field", "f.value")
