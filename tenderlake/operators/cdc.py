@@ -74,8 +74,11 @@ def with_hits(copies: DataFrame, landed_hits: DataFrame) -> DataFrame:
     return copies.join(hits, "notice_id", "left").withColumn("_has_hit", F.coalesce("_has_hit", F.lit(False)))
 
 
-def notice_row_columns(first_seen: Column, last_seen: Column) -> list[Column]:
-    """The 13 stored notice columns of a shredded copy joined by :func:`with_hits`."""
+def notice_row_columns(
+    first_seen: Column, last_seen: Column, n_organizations: Column | None = None, n_parties: Column | None = None
+) -> list[Column]:
+    """The 13 stored notice columns of a shredded copy joined by :func:`with_hits`.
+    The counts default to the sizes of the ``orgs`` and ``parties`` arrays."""
     return [
         F.col("notice_id"),
         F.col("root_type"),
@@ -86,17 +89,22 @@ def notice_row_columns(first_seen: Column, last_seen: Column) -> list[Column]:
         F.col("customization_id"),
         F.col("content_hash"),
         F.col("xml_size").cast("int").alias("xml_size"),
-        F.size("orgs").cast("int").alias("n_organizations"),
-        F.size("parties").cast("int").alias("n_parties"),
+        (F.size("orgs") if n_organizations is None else n_organizations).cast("int").alias("n_organizations"),
+        (F.size("parties") if n_parties is None else n_parties).cast("int").alias("n_parties"),
         first_seen.alias("first_seen"),
         last_seen.alias("last_seen"),
     ]
 
 
 def notice_rows(copies: DataFrame, landed_hits: DataFrame, run_ts) -> DataFrame:
-    """Stored notice rows of shredded copies, stamped with ``run_ts``."""
+    """Stored notice rows of shredded copies, stamped with ``run_ts``.  Copies
+    may carry the counts ``n_organizations`` and ``n_parties`` in place of the
+    ``orgs`` and ``parties`` arrays."""
     ts = iso_utc(F.lit(run_ts).cast("timestamp"))
-    return with_hits(copies, landed_hits).select(*notice_row_columns(ts, ts))
+    counts = {}
+    if "orgs" not in copies.columns:
+        counts = {"n_organizations": F.col("n_organizations"), "n_parties": F.col("n_parties")}
+    return with_hits(copies, landed_hits).select(*notice_row_columns(ts, ts, **counts))
 
 
 def distinct_copies(shredded: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from ..functions.orgnr import orgnr_format_class
 from ..operators import cdc, roles
 from ..operators.fields import DEFAULT_PATHS, extract_fields as extract_fields_op
 from ..operators.money import supplier_values
+from ..operators.shred import current_copies
 from ..sinks.store import quarantine
 from ..session import scratch_path
 from ..sources.raw import scan_raw_xml as scan_raw_xml_op
@@ -21,8 +22,7 @@ HEADER_COLUMNS = [
     "root_type", "xml_id", "issue_date", "issue_time", "notice_type_code", "customization_id", "procedure_id",
 ]
 NOTICE_ROW_SOURCES = [
-    "root_type", "notice_type_code", "issue_date", "procedure_id", "customization_id",
-    "content_hash", "xml_size", "orgs", "parties",
+    "root_type", "notice_type_code", "issue_date", "procedure_id", "customization_id", "content_hash", "xml_size",
 ]
 
 
@@ -156,7 +156,13 @@ def parse_notices(spark: SparkSession, data_dir: str, out_root: str | None = Non
 def notice_rows(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Stored notice row of each current copy with its search hit."""
     src = Sources(spark, data_dir)
-    return cdc.notice_rows(src.current_of(*NOTICE_ROW_SOURCES), src.landed_hits, run_ts)
+    # The pool and party lists are needed only for their sizes: count them
+    # before the current-copy shuffle so that only the counts travel.
+    counted = src.shredded.select(
+        "notice_id", "arrival_seq", "well_formed", *NOTICE_ROW_SOURCES,
+        F.size("orgs").alias("n_organizations"), F.size("parties").alias("n_parties"),
+    )
+    return cdc.notice_rows(current_copies(counted, extra=["n_organizations", "n_parties"]), src.landed_hits, run_ts)
 
 
 def supplier_wins_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
