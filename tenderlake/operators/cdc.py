@@ -158,7 +158,9 @@ def apply_copies(
 
     # Per id: the last changed copy (as a full notice row with its parties),
     # the first and last run times.
-    row = F.struct(*notice_row_columns(ts_text, ts_text), F.col("parties").alias("_parties"))
+    # Copies may carry the pool's size instead of the pool itself.
+    n_orgs = F.col("n_organizations") if "orgs" not in enriched.columns else None
+    row = F.struct(*notice_row_columns(ts_text, ts_text, n_organizations=n_orgs), F.col("parties").alias("_parties"))
     per_id = enriched.groupBy("notice_id").agg(
         F.max_by(row, F.when(F.col("_changed"), F.col("arrival_seq"))).alias("_row"),
         F.min_by(ts_text, F.col("arrival_seq")).alias("_first_ts"),

@@ -94,12 +94,13 @@ def write_state_snapshot(spark: SparkSession, data_dir: str, state_root: str | N
 
 # Shredded arrays that applying copies to state never reads; they are dropped
 # before the copies are written, so the written table holds the notice row's
-# inputs and the party list only.
-_UNUSED_IN_STATE = ["buyer_refs", "tps", "lts", "scs", "lrs"]
+# inputs, the pool's size and the party list only.
+_UNUSED_IN_STATE = ["buyer_refs", "tps", "lts", "scs", "lrs", "orgs"]
 
 
 def _distinct_shredded(raw: DataFrame) -> DataFrame:
-    return cdc.distinct_copies(shred_notices(raw)).drop(*_UNUSED_IN_STATE)
+    shredded = cdc.distinct_copies(shred_notices(raw))
+    return shredded.withColumn("n_organizations", F.size("orgs")).drop(*_UNUSED_IN_STATE)
 
 
 def fingerprints(raw: DataFrame) -> DataFrame:
