@@ -16,6 +16,7 @@ from ..operators import cdc
 from ..operators.money import decimal_value
 from ..operators.ranking import global_rank
 from ..operators.roles import primary_buyer_columns
+from ..operators.shred import current_copies
 from ..session import scratch_path
 from .common import Sources
 from .state import materialize
@@ -105,12 +106,10 @@ GROUP BY 1, 2
 """
 
 
-def _bids_per_lot(current: DataFrame) -> DataFrame:
-    """(notice_id, buyer_orgnr, lot_id, tenders) for every lot of every current
-    copy that drew a bid: a tender counts once however many members it has.
-    The first buyer and the bids come from the same row, so one parse serves
-    both."""
-    bids = F.array_distinct(
+def _bid_pairs() -> Column:
+    """Distinct (lot_id, tender_id) of a copy's winner and tenderer rows with a
+    lot: a tender counts once however many members it has."""
+    return F.array_distinct(
         F.transform(
             F.filter(
                 "parties",
@@ -119,18 +118,21 @@ def _bids_per_lot(current: DataFrame) -> DataFrame:
             lambda p: F.struct(p["lot_id"].alias("lot_id"), p["tender_id"].alias("tender_id")),
         )
     )
-    # All bids of a notice sit in its row, so the per-lot counts are taken
-    # there too (bounded by the document, no shuffle).
+
+
+def _bids_per_lot(current: DataFrame) -> DataFrame:
+    """(notice_id, buyer_orgnr, lot_id, tenders) for every lot that drew a bid,
+    from current copies carrying ``buyer_orgnr`` and their bid pairs ``_bids``.
+    All bids of a notice sit in its row, so the per-lot counts are taken there
+    too (bounded by the document, no shuffle)."""
     per_lot = F.transform(
         F.array_distinct(F.transform("_bids", lambda b: b["lot_id"])),
         lambda lot: F.struct(
             lot.alias("lot_id"), F.size(F.filter("_bids", lambda b: b["lot_id"] == lot)).cast("long").alias("tenders")
         ),
     )
-    return (
-        current.select("notice_id", primary_buyer_columns()[0], bids.alias("_bids"))
-        .select("notice_id", "buyer_orgnr", F.explode(per_lot).alias("l"))
-        .select("notice_id", "buyer_orgnr", "l.lot_id", "l.tenders")
+    return current.select("notice_id", "buyer_orgnr", F.explode(per_lot).alias("l")).select(
+        "notice_id", "buyer_orgnr", "l.lot_id", "l.tenders"
     )
 
 
@@ -144,8 +146,14 @@ def lot_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     counts under each, and one without a hit or codes under a null code.
     """
     s = Sources(spark, data_dir)
+    # Each copy is reduced to its first buyer and bid pairs before the current
+    # copy is chosen, so only those travel through that shuffle.
+    per_copy = s.shredded.select(
+        "notice_id", "arrival_seq", "well_formed", primary_buyer_columns()[0], _bid_pairs().alias("_bids")
+    )
+    current = current_copies(per_copy, extra=["buyer_orgnr", "_bids"])
     codes = s.landed_hits.select("notice_id", F.array_distinct("cpv_codes").alias("_codes"))
-    lots = _bids_per_lot(s.current_of("parties")).join(codes, "notice_id", "left")
+    lots = _bids_per_lot(current).join(codes, "notice_id", "left")
     return (
         lots.select("buyer_orgnr", F.explode_outer("_codes").alias("cpv_code"), "tenders")
         .groupBy("buyer_orgnr", "cpv_code")
@@ -189,8 +197,13 @@ def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         )
     )
+    # Each copy is reduced to its first buyer and winner entries before the
+    # current copy is chosen, so only those travel through that shuffle.
+    per_copy = s.shredded.select(
+        "notice_id", "arrival_seq", "well_formed", primary_buyer_columns()[0], winners.alias("_w")
+    )
     rows = (
-        s.current_of("parties").select("notice_id", primary_buyer_columns()[0], winners.alias("_w"))
+        current_copies(per_copy, extra=["buyer_orgnr", "_w"])
         .where(F.col("buyer_orgnr").isNotNull())
         .select(
             "buyer_orgnr",
