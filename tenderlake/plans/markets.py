@@ -369,12 +369,19 @@ def award_value_vs_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         )
     )
-    # One narrow row per current copy, written once: both the awards and the
-    # competition notices are read from it, so the XML is parsed once.
+    # Each copy is reduced to its type, procedure, first buyer and valued
+    # winning tenders before the current copy is chosen (only those travel
+    # through that shuffle).  One narrow row per current copy is written once:
+    # both the awards and the competition notices are read from it, so the
+    # XML is parsed once.
+    per_copy = s.shredded.select(
+        "notice_id", "arrival_seq", "well_formed", "root_type", "procedure_id",
+        primary_buyer_columns()[0], tenders.alias("tenders"),
+    )
     per_notice = materialize(
-        s.current_of("root_type", "procedure_id", "parties").where(_has_text(F.col("procedure_id"))).select(
-            "notice_id", "root_type", "procedure_id", primary_buyer_columns()[0], tenders.alias("tenders")
-        ),
+        current_copies(per_copy, extra=["buyer_orgnr", "tenders"])
+        .where(_has_text(F.col("procedure_id")))
+        .select("notice_id", "root_type", "procedure_id", "buyer_orgnr", "tenders"),
         scratch_path(spark, "award_value_vs_estimate"),
         "notices",
     )
