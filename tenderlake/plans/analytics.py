@@ -18,6 +18,7 @@ from ..functions.text import normalize_name, remove_whitespace
 from ..operators import cdc, roles
 from ..operators.money import bid_values as bid_values_op
 from ..operators.money import decimal_value
+from ..operators.shred import current_copies
 from .common import DEFAULT_RUN_TS, Sources
 from ..session import scratch_path
 from .state import BROADCAST_ID_LIMIT, _merge_all_copies, materialize
@@ -284,15 +285,19 @@ def _dated_party_rows(s: Sources, root: str) -> DataFrame:
     """Party rows (with a known orgnr) of every current copy, each carrying its
     notice's publication day.  Resolved from one parse and written once under
     ``root``, since several branches of a job read them."""
-    dated = cdc.with_hits(s.current_of("issue_date", "parties"), s.landed_hits).select(
+    # Each copy is reduced to the fields of its parties with an orgnr before
+    # the current copy is chosen, so only those travel through that shuffle.
+    known = F.transform(
+        F.filter("parties", lambda p: p["orgnr"].isNotNull()),
+        lambda p: F.struct(*[p[c].alias(c) for c in ["role", "orgnr", "tender_id", "tender_value", "currency"]]),
+    )
+    per_copy = s.shredded.select("notice_id", "arrival_seq", "well_formed", "issue_date", known.alias("_known"))
+    dated = cdc.with_hits(current_copies(per_copy, extra=["_known"]), s.landed_hits).select(
         "notice_id",
         day_of(cdc.publication_date(F.col("issue_date"), F.col("_has_hit"), F.col("_hit_publication"))).alias("_day"),
-        F.posexplode("parties").alias("party_pos", "p"),
-    )
-    rows = dated.select("notice_id", "_day", F.col("party_pos").cast("int").alias("party_pos"), "p.*").where(
-        F.col("orgnr").isNotNull()
+        F.explode("_known").alias("p"),
     )
-    return materialize(rows, root, "dated_parties")
+    return materialize(dated.select("notice_id", "_day", "p.*"), root, "dated_parties")
 
 
 def lien_signals(
