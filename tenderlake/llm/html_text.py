@@ -97,7 +97,7 @@ class _Lines(HTMLParser):
         line = self.lines[-1]
         line[0] += data
         if any(x[0] == "a" for x in self.open):
-            line[1] += len(data.strip())
+            line[1] += len(SPACE.sub("", data))
 
 
 def main_text(html: str | None) -> str:
@@ -109,7 +109,7 @@ def main_text(html: str | None) -> str:
     lines = [line for line in lines if line[0]]
     if any(article for *_, article in lines):
         return "\n".join(text for text, *_, article in lines if article)
-    ratios = np.array([max(0, len(text) - links) / tags for text, links, tags, _ in lines])
+    ratios = np.array([max(0, len(text.replace(" ", "")) - links) / tags for text, links, tags, _ in lines])
     return "\n".join(text for (text, *_), keep in zip(lines, content_region(ratios), strict=True) if keep)
 
 
