@@ -7,7 +7,7 @@ equal to their weighted Jaccard similarity.  Texts that agree in all samples of
 band are compared exactly, and those at or above the threshold are linked.
 
 The work is done on distinct texts, so a group of exact copies of any size costs
-one entry.  In each band bucket every text is first compared with one hub; the
+one entry.  In each band bucket every text is first compared with a few hubs; the
 links found make components, and only texts of different components are then
 compared with each other within a bucket.  No link between two texts that share
 a bucket is lost, and a large group of near copies does not become all its pairs.
@@ -36,6 +36,11 @@ BANDS, ROWS = 14, 3
 # Texts at the threshold agree in 80% of the 42 samples on average; fewer than
 # 25 of them have a probability of about 0.0002.
 LEAST_AGREEING = 25
+# Rounds in which each bucket compares its texts with one hub, before all pairs that
+# are still in different components are compared.
+HUB_ROUNDS = 2
+# Buckets of up to FEW_TEXTS are compared pair by pair, larger ones in blocks.
+FEW_TEXTS, BLOCK_TEXTS = 32, 128
 # Document frequencies are kept for hashed features.  Their noise is the mean
 # number of shingles per text over this number, as a share of all texts, at any
 # corpus size; the table has a fixed size.
@@ -169,6 +174,67 @@ def _vectors(docs: DataFrame, wanted: DataFrame, idf) -> DataFrame:
     return chosen.mapInPandas(weigh, "key string, hashes binary, weights binary")
 
 
+def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of buckets with texts of different components, their root and bucket size."""
+    labelled = members.join(roots, members["key"] == roots["node"], "left").withColumn("root", F.coalesce("root", "key")).drop("node")
+    mixed = labelled.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"))
+    return labelled.join(mixed.where("least <> most").select("band", "size"), "band")
+
+
+def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Every member with its bucket's hub, unless they are linked already.
+
+    The first hub is the text with most texts in its buckets, as the original of
+    edited copies has; later ones are chosen by hash.
+    """
+    order = F.struct(-F.col("near"), "key") if turn == 0 else F.struct(F.xxhash64(F.lit(turn), "key"), "key")
+    hubs = members.groupBy("band").agg(F.min_by(F.struct("key", "root", "samples"), order).alias("hub"))
+    apart = (F.col("root") != F.col("hub.root")) & _agreeing(F.col("samples"), F.col("hub.samples"))
+    return members.join(hubs, "band").where(apart).select(F.col("key").alias("a"), F.col("hub.key").alias("b")).distinct()
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of texts of different components, each in the first bucket that they share."""
+    a, b = members.alias("a"), members.alias("b")
+    same = lambda i: F.get("a.samples", i) == F.get("b.samples", i)
+    earlier = F.sequence(F.lit(0), F.col("a.at"))
+    first = F.size(F.filter(earlier, lambda band: same(band * ROWS) & same(band * ROWS + 1) & same(band * ROWS + 2))) == 1
+    between = (F.col("a.band") == F.col("b.band")) & (F.col("a.root") < F.col("b.root")) & _agreeing(F.col("a.samples"), F.col("b.samples")) & first
+    return a.join(b, between).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
+
+
+def _links_in_large_buckets(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links between components in buckets of any size.
+
+    A bucket's texts are held in blocks.  Each pair of blocks is compared in one
+    row, and only one link for each pair of components comes out of it.
+    """
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = {}
+            for at, left, right in zip(batch["at"], batch["left"], batch["right"], strict=True):
+                drawn = [np.array([text["samples"] for text in side]) for side in (left, right)]
+                same = drawn[0][:, None, :] == drawn[1][None, :, :]
+                whole = same.reshape(len(left), len(right), BANDS, ROWS).all(3)
+                near = (same.sum(2) >= LEAST_AGREEING) & (whole[:, :, : at + 1].sum(2) == 1)
+                for i, j in np.argwhere(near):
+                    a, b = left[i], right[j]
+                    roots = tuple(sorted((a["root"], b["root"])))
+                    if roots[0] != roots[1] and roots not in found:
+                        sides = [np.frombuffer(x[name], t) for x in (a, b) for name, t in (("hashes", "u8"), ("weights", "f4"))]
+                        if _jaccard(*sides) >= threshold:
+                            found[roots] = (a["key"], b["key"])
+            yield pd.DataFrame(list(found.values()), columns=["a", "b"])
+
+    block = F.pmod(F.xxhash64("key"), F.ceil(F.col("size") / BLOCK_TEXTS))
+    held = F.collect_list(F.struct("key", "root", "samples", "hashes", "weights"))
+    blocks = members.join(vectors, "key").groupBy("band", "at", block.alias("block")).agg(held.alias("texts"))
+    side = lambda name: blocks.select("band", "at", F.col("block").alias(f"{name}_block"), F.col("texts").alias(name))
+    pairs = side("left").join(side("right"), ["band", "at"]).where("left_block <= right_block").select("at", "left", "right")
+    return pairs.mapInPandas(compare, "a string, b string")
+
+
 def text_classes(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """One row per distinct text with words: key, id (its least) and class_id.
 
@@ -180,26 +246,25 @@ def text_classes(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
 
     drawn = lambda band: [F.get("samples", F.lit(band * ROWS + row)) for row in range(ROWS)]
     bands = F.array(*[F.xxhash64(F.lit(band), *drawn(band)) for band in range(BANDS)])
-    members = texts.select("key", "samples", F.explode(bands).alias("band"))
-    shared = members.groupBy("band").agg(F.min("key").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = texts.select("key", "samples", F.posexplode(bands).alias("at", "band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = _kept(spark, members.join(shared, "band"), "buckets")
 
-    wanted = members.select("key").distinct().join(texts, "key").select(F.col("key").alias("wanted"), F.col("id").alias("least"))
+    sizes = members.groupBy("key").agg(F.sum("n").alias("near"))
+    wanted = sizes.join(texts, "key").select(F.col("key").alias("wanted"), F.col("id").alias("least"))
     vectors = _kept(spark, _vectors(docs, wanted, idf), "vectors")
 
-    hubs = texts.select(F.col("key").alias("hub"), F.col("samples").alias("hub_samples"))
-    to_hub = members.where("key <> hub").dropDuplicates(["key", "hub"]).join(hubs, "hub").where(_agreeing(F.col("samples"), F.col("hub_samples")))
-    links = _kept(spark, _similar(to_hub.select(F.col("key").alias("a"), F.col("hub").alias("b")), vectors, threshold), "links")
-    roots = components(spark, links)
-
-    labelled = members.join(roots, members["key"] == roots["node"], "left").select("band", "key", "samples", F.coalesce("root", "key").alias("root"))
-    mixed = labelled.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("band")
-    labelled = _kept(spark, labelled.join(mixed, "band", "left_semi"), "open-buckets")
-    a, b = labelled.alias("a"), labelled.alias("b")
-    between = (F.col("a.band") == F.col("b.band")) & (F.col("a.root") < F.col("b.root")) & _agreeing(F.col("a.samples"), F.col("b.samples"))
-    rest = a.join(b, between).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
-    links = links.union(_kept(spark, _similar(rest, vectors, threshold), "links"))
-    roots = components(spark, links)
+    members = members.drop("n").join(sizes, "key")
+    roots = texts.select(F.col("key").alias("node"), F.col("key").alias("root")).limit(0)
+    for turn in range(HUB_ROUNDS + 1):
+        open_members = _kept(spark, _open_members(members, roots), "open-buckets")
+        if turn < HUB_ROUNDS:
+            links = _similar(_hub_pairs(open_members, turn), vectors, threshold)
+        else:
+            few = F.col("size") <= FEW_TEXTS
+            links = _similar(_all_pairs(open_members.where(few)), vectors, threshold)
+            links = links.union(_links_in_large_buckets(open_members.where(~few), vectors, threshold))
+        roots = components(spark, links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     rooted = texts.select("key", "id").join(roots, texts["key"] == roots["node"], "left").select("key", "id", F.coalesce("root", "key").alias("root"))
     rooted = _kept(spark, rooted, "roots")
