@@ -4,17 +4,33 @@ from __future__ import annotations
 
 import os
 import re
+from struct import pack
+from unicodedata import is_normalized
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 # ASCII punctuation but the apostrophe, which can start a token with letters after it.
 _TAIL = re.compile("[!-&(-/:-@\\[-`{-~]+$")
+# Letters whose lower case depends on their neighbours or has several characters.
+_CASES = re.compile("[\u03a3\u0130]")
 # White space to Python, but not to the tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACES = re.compile("[^\\S\x1c-\x1f]+")
 
 
+class _Letters(dict):
+    """Maps a letter to the characters that the tokenizer's model has for it."""
+
+    def __init__(self, steps: PreTokenizer):
+        super().__init__()
+        self.steps = steps
+
+    def __missing__(self, letter: str) -> str:
+        self[letter] = "".join(piece for piece, _ in self.steps.pre_tokenize_str(letter))
+        return self[letter]
+
+
 class WordIds(dict):
     """Maps a word to its token ids as little-endian unsigned 32-bit integers.
 
@@ -28,13 +44,27 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.limit = limit
+        # Only where all letters in a row are one lower-case token to the model.
+        steps = self.tokenizer.pre_tokenizer
+        plain = steps is not None and steps.pre_tokenize_str("abc") == [("abc", (0, 3))]
+        self.letters = _Letters(steps) if plain and self._ids("Abc") == self._ids("abc") else None
+
+    def _ids(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> bytes:
         core = _TAIL.sub("", word)
         if core != word and core.isalpha():
             ids = self[core] + self[word[len(core) :]]
+        elif self.letters is not None and word.isalpha() and is_normalized("NFC", word) and not _CASES.search(word):
+            if word.islower():
+                tokens = self.tokenizer.model.tokenize("".join([self.letters[letter] for letter in word]))
+                ids = pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+            else:
+                ids = self[word.lower()]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            ids = self._ids(word)
+            ids = pack(f"<{len(ids)}I", *ids)
         if len(self) < self.limit:
             self[word] = ids
         return ids
@@ -46,7 +76,7 @@ class WordIds(dict):
         text = text or ""
         words = _SPACES.split(text) if _SEPARATORS.search(text) else text.split()
         ids = b"".join([self[word] for word in words if word])
-        return ids if end is None else ids + np.uint32(end).astype("<u4").tobytes()
+        return ids if end is None else ids + pack("<I", end)
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
