@@ -72,6 +72,11 @@ def first_text(arr: Column, *steps: str) -> Column:
     return element_text(F.get(descend(arr, *steps), 0))
 
 
+def _first_known_text(arr: Column, *steps: str) -> Column:
+    """Stripped text of the first element reached by ``steps`` that has any."""
+    return F.get(F.filter(F.transform(descend(arr, *steps), element_text), lambda t: t.isNotNull()), 0)
+
+
 def keep_last_at_first(entries: Column, key: str) -> Column:
     """Deduplicate entries by ``key``: the last definition wins, placed at the
     position of the first one (insertion-ordered dictionary semantics)."""
@@ -90,8 +95,9 @@ def keep_last_at_first(entries: Column, key: str) -> Column:
 
 
 def _lookup(entries: Column, key: str, value: Column) -> Column:
-    """First entry whose ``key`` equals ``value`` (null when none)."""
-    return F.get(F.filter(entries, lambda e: e[key] == value), 0)
+    """First entry whose ``key`` equals ``value`` (null when none).  A blank
+    value refers to nothing, even where an entry has a blank key."""
+    return F.get(F.filter(entries, lambda e: (e[key] == value) & (value != "")), 0)
 
 
 def notice_schema(spark, extra_paths: dict[str, str] | None = None):
@@ -258,7 +264,7 @@ def _organization_entries(ext: Column) -> Column:
         lambda c: F.struct(
             first_text(c["PartyIdentification"], "ID").alias("org_id"),
             first_text(c["PartyName"], "Name").alias("name"),
-            first_text(c["PartyLegalEntity"], "CompanyID").alias("orgnr_raw"),
+            _first_known_text(c["PartyLegalEntity"], "CompanyID").alias("orgnr_raw"),
             element_text(F.get(c["CompanySizeCode"], 0)).alias("size_code"),
             first_text(c["PostalAddress"], "StreetName").alias("street"),
             first_text(c["PostalAddress"], "CityName").alias("city"),
@@ -269,7 +275,7 @@ def _organization_entries(ext: Column) -> Column:
             element_text(F.get(c["WebsiteURI"], 0)).alias("website"),
         ),
     )
-    return F.filter(entries, lambda e: _nonempty(e["org_id"]))
+    return F.filter(entries, lambda e: e["org_id"].isNotNull())
 
 
 def _tendering_party_entries(nr: Column) -> Column:
@@ -288,15 +294,15 @@ def _tendering_party_entries(nr: Column) -> Column:
                             ),
                         ),
                     ),
-                    lambda m: _nonempty(m["org_id"]),
+                    lambda m: m["org_id"].isNotNull(),
                 )
             ).alias("tenderers"),
             _empty_if_null(
-                F.filter(F.transform(tp["SubContractor"], lambda s: first_text(s["ID"])), _nonempty)
+                F.filter(F.transform(tp["SubContractor"], lambda s: first_text(s["ID"])), lambda s: s.isNotNull())
             ).alias("subcontractors"),
         ),
     )
-    return F.filter(entries, lambda e: _nonempty(e["tp_id"]))
+    return F.filter(entries, lambda e: e["tp_id"].isNotNull())
 
 
 def _lot_tender_entries(nr: Column) -> Column:
@@ -312,7 +318,7 @@ def _lot_tender_entries(nr: Column) -> Column:
             amount(lt)["_currencyID"].alias("currency"),
         ),
     )
-    return F.filter(entries, lambda e: _nonempty(e["lt_id"]))
+    return F.filter(entries, lambda e: e["lt_id"].isNotNull())
 
 
 def _settled_contract_entries(nr: Column) -> Column:
@@ -323,7 +329,7 @@ def _settled_contract_entries(nr: Column) -> Column:
             first_text(sc["LotTender"], "ID").alias("winning_tender_id"),
         ),
     )
-    return F.filter(entries, lambda e: _nonempty(e["sc_id"]))
+    return F.filter(entries, lambda e: e["sc_id"].isNotNull())
 
 
 def _lot_result_entries(nr: Column) -> Column:
@@ -339,7 +345,7 @@ def _lot_result_entries(nr: Column) -> Column:
             first_text(lr["TenderLot"], "ID").alias("lot_id"),
         ),
     )
-    return F.filter(entries, lambda e: _nonempty(e["lr_id"]))
+    return F.filter(entries, lambda e: e["lr_id"].isNotNull())
 
 
 def _party(role, org_id, orgs, lot_id, tender_id, value, currency, is_winner, is_leader) -> Column:
@@ -434,7 +440,7 @@ def _shred_columns(spark, extra_paths: dict[str, str] | None) -> dict:
             lt["currency"].alias("currency"),
             F.coalesce(F.array_contains(winning, lt["lt_id"]), _false()).alias("is_winning"),
             F.get(
-                F.filter(F.col("lrs"), lambda r: F.array_contains(r["all_tender_ids"], lt["lt_id"])), 0
+                F.filter(F.col("lrs"), lambda r: F.array_contains(r["all_tender_ids"], lt["lt_id"]) & (lt["lt_id"] != "")), 0
             )["lot_id"].alias("lot_id"),
         ),
     ).alias("lts")

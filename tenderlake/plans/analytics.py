@@ -21,7 +21,7 @@ from ..operators.money import decimal_value
 from ..operators.shred import current_copies
 from .common import DEFAULT_RUN_TS, Sources
 from ..session import scratch_path
-from .state import BROADCAST_ID_LIMIT, _merge_all_copies, materialize
+from .state import _merge_all_copies, materialize
 
 # Corporate event types as announced (lower-cased) and what they mean.
 MERGER = "fusjon"
@@ -35,12 +35,8 @@ def _clean_orgnr(col: str = "orgnr") -> Column:
 
 
 def _watched_only(df: DataFrame, watched: DataFrame, col: str = "orgnr") -> DataFrame:
-    """Rows whose ``col`` is watched: a broadcast semi-join when the watch list
-    is proven small, a shuffled one otherwise."""
-    right = watched.withColumnRenamed("orgnr", col)
-    if watched.count() <= BROADCAST_ID_LIMIT:
-        right = F.broadcast(right)
-    return df.join(right, col, "left_semi")
+    """Rows whose ``col`` is watched."""
+    return df.join(watched.withColumnRenamed("orgnr", col), col, "left_semi")
 
 
 def portfolio_roles(spark: SparkSession, data_dir: str) -> DataFrame:

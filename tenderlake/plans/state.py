@@ -30,10 +30,6 @@ from .common import DEFAULT_AS_OF, DEFAULT_BACKFILL_END, DEFAULT_BACKFILL_START,
 
 log = logging.getLogger(__name__)
 
-# Largest id set shipped to every task as a broadcast semi-join; larger sets
-# take a shuffled semi-join instead.
-BROADCAST_ID_LIMIT = 2_000_000
-
 
 def _ts(value) -> Column:
     return F.lit(value).cast("timestamp")
@@ -48,14 +44,9 @@ def materialize(df: DataFrame, root: str, name: str) -> DataFrame:
 
 
 def restrict_to_ids(df: DataFrame, ids: DataFrame, key: list[str] | str = "notice_id") -> DataFrame:
-    """Semi-join ``df`` to an id set: broadcast when the set is proven small,
-    shuffled otherwise."""
+    """Rows of ``df`` whose key is in an id set."""
     keys = [key] if isinstance(key, str) else key
-    n = ids.count()
-    right = ids.select(*keys).distinct()
-    if n <= BROADCAST_ID_LIMIT:
-        right = F.broadcast(right)
-    return df.join(right, keys, "left_semi")
+    return df.join(ids.select(*keys), keys, "left_semi")
 
 
 def seed_state(spark: SparkSession, data_dir: str, state_root: str) -> tuple[DataFrame, DataFrame]:
@@ -191,7 +182,8 @@ def apply_landed(
     parties: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply landed copies (recheck mode): well-formed copies in arrival order,
-    malformed ones quarantined and skipped, known ids not dropped."""
+    malformed ones quarantined and skipped, known ids not dropped.  A copy that a
+    committed snapshot has applied already changes only ``last_seen``."""
     s = Sources(spark, data_dir)
     if notices is None:
         notices, parties = seed_state(spark, data_dir, root)
@@ -201,7 +193,12 @@ def apply_landed(
         root, batch_id,
     )
     good = copies.where("well_formed")
-    cls = materialize(cdc.classify_changes(good, notices), root, f"classified-{batch_id}")
+    keys = ["notice_id", "arrival_seq"]
+    applied = store.read_applied(spark, root).withColumn("_applied", F.lit(True))
+    cls = cdc.classify_changes(good, notices).join(applied, keys, "left")
+    cls = cls.withColumn("change_type", F.when(F.col("_applied"), "unchanged").otherwise(F.col("change_type"))).drop("_applied")
+    cls = materialize(cls, root, f"classified-{batch_id}")
+    store.record_applied(cls, root)
     return cdc.apply_copies(notices, parties, good, s.landed_hits, ts if ts is not None else _ts(run_ts), source, classification=cls)
 
 
@@ -218,7 +215,7 @@ def apply_landed_batch(
     root = state_root or scratch_path(spark, "apply")
     s = Sources(spark, data_dir)
     raw = s.raw.where(F.col("ingest_date").between(F.lit(from_date), F.lit(to_date)))
-    batch_id = f"ingest-{from_date}-{to_date}"
+    batch_id = store.next_batch_id(spark, root, f"ingest-{from_date}-{to_date}")
     notices, parties, changelog = apply_landed(spark, data_dir, root, raw, run_ts, source, batch_id)
     _commit_batch(notices, parties, cdc.changelog_table(changelog), root, run_ts.date(), batch_id)
     return store.read_snapshot(spark, root)[0]
@@ -360,7 +357,7 @@ def daily_increment(
     hits = filter_issue_date(s.landed_hits, as_of - dt.timedelta(days=1), as_of)
     todo = materialize(hits.join(notices.select("notice_id"), "notice_id", "left_anti").select("notice_id"), root, "todo-daily")
     raw = s.raw.where(F.col("ingest_date") <= F.lit(as_of))
-    batch_id = f"daily-{as_of}"
+    batch_id = store.next_batch_id(spark, root, f"daily-{as_of}")
     result = _ingest_new(spark, data_dir, root, todo, raw, run_ts, "daily", batch_id, notices, parties)
     found = hits.count()
     new = todo.count()
@@ -379,7 +376,7 @@ def chunk_counts(
     """Found, known, new, ingested and missing ids per ``days``-day chunk.
 
     ``raw_keys`` is (notice_id, arrival_seq, well_formed) of landed copies; an
-    id is ingested when its latest copy is well-formed.
+    id is ingested when any of its copies is well-formed.
     """
     spark = landed_hits.sparkSession
     chunks = chunk_windows(spark, start, end, days).withColumnRenamed("window_from", "chunk_from").withColumnRenamed(
@@ -392,8 +389,8 @@ def chunk_counts(
         ).alias("chunk_from"),
     )
     known = notices.select("notice_id", F.lit(True).alias("_known"))
-    latest = raw_keys.groupBy("notice_id").agg(F.max_by("well_formed", "arrival_seq").alias("_wf"))
-    rows = hits.join(known, "notice_id", "left").join(latest, "notice_id", "left")
+    landed = raw_keys.groupBy("notice_id").agg(F.max("well_formed").alias("_wf"))
+    rows = hits.join(known, "notice_id", "left").join(landed, "notice_id", "left")
     is_new = F.col("_known").isNull()
     per_chunk = rows.groupBy("chunk_from").agg(
         F.count(F.lit(1)).alias("found"),
@@ -415,17 +412,19 @@ def chunk_counts(
     )
 
 
-def _raw_keys(raw: DataFrame) -> DataFrame:
+def _raw_keys(s: Sources, notices: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Which landed copies are well-formed, of unknown ids issued in the range."""
     from ..operators.shred import parse_payloads
 
-    return parse_payloads(raw).select("notice_id", "arrival_seq", "well_formed")
+    new = filter_issue_date(s.landed_hits, start, end).join(notices.select("notice_id"), "notice_id", "left_anti")
+    return parse_payloads(restrict_to_ids(s.raw, new)).select("notice_id", "arrival_seq", "well_formed")
 
 
 def chunk_report(
     spark: SparkSession, data_dir: str, start: dt.date = DEFAULT_BACKFILL_START, end: dt.date = DEFAULT_BACKFILL_END
 ) -> DataFrame:
     s = Sources(spark, data_dir)
-    return chunk_counts(s.landed_hits, s.notices, _raw_keys(s.raw), start, end)
+    return chunk_counts(s.landed_hits, s.notices, _raw_keys(s, s.notices, start, end), start, end)
 
 
 def backfill(
@@ -453,7 +452,7 @@ def backfill(
         notices, parties, _ = store.read_snapshot(spark, root)
     if start <= end:
         _write_report(
-            spark, root, f"chunks-{start}-{end}", chunk_counts(s.landed_hits, notices, _raw_keys(s.raw), start, end)
+            spark, root, f"chunks-{start}-{end}", chunk_counts(s.landed_hits, notices, _raw_keys(s, notices, start, end), start, end)
         )
     hits = filter_issue_date(s.landed_hits, start, end) if start <= end else s.landed_hits.where(F.lit(False))
     todo = hits.join(notices.select("notice_id"), "notice_id", "left_anti").select("notice_id", "issue_date")
@@ -467,7 +466,8 @@ def backfill(
             break
         notices, parties, _ = store.read_snapshot(spark, root)
         ids = todo.where(F.col("batch") == b).select("notice_id")
-        _ingest_new(spark, data_dir, root, ids, s.raw, run_ts, "backfill", f"backfill-{start}-{end}-{b}", notices, parties)
+        batch_id = store.next_batch_id(spark, root, f"backfill-{start}-{end}")
+        _ingest_new(spark, data_dir, root, ids, s.raw, run_ts, "backfill", batch_id, notices, parties)
         done += 1
     return store.read_snapshot(spark, root)[0]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -36,13 +37,17 @@ def build_session(master: str | None = None, app: str = "tenderlake", conf: dict
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
-    The setting is read from the session.  Only when it is unset (a local test
-    session) is a fresh local folder created and set.
+    The setting is read from the session.  Where it is unset, a local session
+    gets a fresh local folder; on a cluster, whose executors don't share local
+    folders, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="tenderlake-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -88,9 +88,10 @@ def organizations(root):
             continue
         c = companies[0]
         org_id = first_text([c], "PartyIdentification", "ID")
-        if not org_id:
+        if org_id is None:
             continue
-        raw = first_text([c], "PartyLegalEntity", "CompanyID")
+        numbers = [text_of(n) for n in path([c], "PartyLegalEntity", "CompanyID")]
+        raw = next((n for n in numbers if n is not None), None)
         out.append({"org_id": org_id, "name": first_text([c], "PartyName", "Name"), "orgnr": normalize_orgnr(raw)})
     return keep_last_at_first(out, "org_id")
 
@@ -103,7 +104,7 @@ def resolve_roles(root):
     results = path(ext, "NoticeResult")
 
     def party(role, org_id, lot_id, tender_id, value, currency, winner, leader):
-        o = orgs.get(org_id, {})
+        o = orgs.get(org_id, {}) if org_id else {}
         return (role, org_id, o.get("orgnr"), o.get("name"), lot_id, tender_id, value, currency, winner, leader)
 
     rows = [
@@ -114,21 +115,21 @@ def resolve_roles(root):
     tps = []
     for tp in children(results, "TenderingParty"):
         tp_id = first_text([tp], "ID")
-        if not tp_id:
+        if tp_id is None:
             continue
         members = []
         for m in children([tp], "Tenderer"):
             mid = first_text([m], "ID")
-            if mid:
+            if mid is not None:
                 members.append((mid, first_text([m], "GroupLeadIndicator") == "true"))
-        subs = [s for s in (first_text([s], "ID") for s in children([tp], "SubContractor")) if s]
+        subs = [s for s in (first_text([s], "ID") for s in children([tp], "SubContractor")) if s is not None]
         tps.append({"tp_id": tp_id, "members": members, "subs": subs})
     tps = {t["tp_id"]: t for t in keep_last_at_first(tps, "tp_id")}
 
     lts = []
     for lt in children(results, "LotTender"):
         lt_id = first_text([lt], "ID")
-        if not lt_id:
+        if lt_id is None:
             continue
         amounts = path([lt], "LegalMonetaryTotal", "PayableAmount")
         value = text_of(amounts[0]) if amounts else None
@@ -139,23 +140,23 @@ def resolve_roles(root):
     scs = []
     for sc in children(results, "SettledContract"):
         sc_id = first_text([sc], "ID")
-        if sc_id:
+        if sc_id is not None:
             scs.append({"sc_id": sc_id, "winner": first_text([sc], "LotTender", "ID")})
     winning = {s["winner"] for s in keep_last_at_first(scs, "sc_id") if s["winner"]}
 
     lrs = []
     for lr in children(results, "LotResult"):
         lr_id = first_text([lr], "ID")
-        if lr_id:
+        if lr_id is not None:
             ids = [text_of(t) for t in path([lr], "LotTender", "ID")]
             lrs.append({"lr_id": lr_id, "tenders": [t for t in ids if t is not None], "lot": first_text([lr], "TenderLot", "ID")})
     lrs = keep_last_at_first(lrs, "lr_id")
 
     for lt in lts:
-        tp = tps.get(lt["tp_id"])
+        tp = tps.get(lt["tp_id"]) if lt["tp_id"] else None
         if tp is None:
             continue
-        lot = next((r["lot"] for r in lrs if lt["lt_id"] in r["tenders"]), None)
+        lot = next((r["lot"] for r in lrs if lt["lt_id"] and lt["lt_id"] in r["tenders"]), None)
         win = lt["lt_id"] in winning
         role = "winner" if win else "tenderer"
         for mid, leader in tp["members"]:
