@@ -81,7 +81,8 @@ def mix(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "t
     limit = limit.where("before <= rest and before + words > rest").groupBy("name").agg(F.min("range").alias("last"), F.min_by(F.col("rest") - F.col("before"), "range").alias("room"))
     plan = plan.join(limit, F.col("source").eqNullSafe(F.col("name")), "left").drop("name").withColumnRenamed("source", "name")
 
-    joined = sized.join(plan, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    # One row per source, as many as the driver held for the targets.
+    joined = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     at_limit = joined.where(F.col("range") == F.col("last"))
     earlier = Window.partitionBy("source").orderBy("key", "id", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     room = F.col("room") - F.coalesce(F.sum("size").over(earlier), F.lit(0))
