@@ -36,9 +36,9 @@ BANDS, ROWS = 14, 3
 # Texts at the threshold agree in 80% of the 42 samples on average; fewer than
 # 25 of them have a probability of about 0.0002.
 LEAST_AGREEING = 25
-# Rounds in which each bucket compares its texts with one hub, before all pairs that
+# Rounds in which each bucket compares its texts with one hub before all pairs that
 # are still in different components are compared.
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 # Buckets of up to FEW_TEXTS are compared pair by pair, larger ones in blocks.
 FEW_TEXTS, BLOCK_TEXTS = 32, 128
 # Document frequencies are kept for hashed features.  Their noise is the mean
