@@ -16,15 +16,18 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     linked to its least neighbour) until they are stars around the roots.  Every
     step is written to the shared folder, which cuts the lineage.
     """
-    current, seen = _written(spark, edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    while True:
+    current = _written(spark, edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _only_stars(current):
         both = current.union(current.select("b", "a"))
         wide = _rewired(both, both.where("b > a"))
-        narrow = _rewired(wide, wide)
-        current, now = _written(spark, narrow)
-        if now == seen:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("root")).union(current.select("b", "b").distinct())
-        seen = now
+        current = _written(spark, _rewired(wide, wide))
+    return current.select(F.col("a").alias("node"), F.col("b").alias("root")).union(current.select("b", "b").distinct())
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbour has no other neighbour."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("lesser")).union(edges.select("b", F.lit(0)))
+    return ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("lesser").alias("lesser")).where("lesser = 1 and edges > 1").count() == 0
 
 
 def _rewired(edges: DataFrame, moved: DataFrame) -> DataFrame:
@@ -35,9 +38,7 @@ def _rewired(edges: DataFrame, moved: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _written(spark: SparkSession, edges: DataFrame) -> tuple[DataFrame, tuple]:
+def _written(spark: SparkSession, edges: DataFrame) -> DataFrame:
     path = scratch_path(spark, "components")
     edges.write.parquet(path)
-    edges = spark.read.parquet(path)
-    state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-    return edges, tuple(state)
+    return spark.read.parquet(path)
