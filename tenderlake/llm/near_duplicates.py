@@ -1,10 +1,12 @@
 """Near duplicates: consistent weighted sampling over TF-IDF shingles.
 
-Texts are bags of five-word shingles weighted by their count in the text times
-their inverse document frequency.  Improved consistent weighted sampling draws
+Texts are bags of five-word shingles weighted by one plus the logarithm of their
+count in the text, times their inverse document frequency.  Improved consistent weighted sampling draws
 ``BANDS * ROWS`` samples per text; two texts agree in a sample with a probability
 equal to their weighted Jaccard similarity.  Texts that agree in all samples of a
-band are compared exactly, and those at or above the threshold are linked.
+band are compared exactly, and those at or above the threshold are linked.  The
+similarity of the plain shingle sets links as well: in a text that was copied very
+often, what is copied weighs little against one edit.
 
 The work is done on distinct texts, so a group of exact copies of any size costs
 one entry.  In each band bucket every text is first compared with a few hubs; the
@@ -33,9 +35,10 @@ from tenderlake.session import scratch_path
 
 THRESHOLD = 0.8
 BANDS, ROWS = 14, 3
-# Texts at the threshold agree in 80% of the 42 samples on average; fewer than
-# 25 of them have a probability of about 0.0002.
-LEAST_AGREEING = 25
+# Sets at the threshold have a weighted similarity of 0.73 or more, if no shingle
+# repeats.  Such texts agree in 31 of the 42 samples on average; fewer than 22 have
+# a probability of about 0.002, no common band one of 0.001.
+LEAST_AGREEING = 22
 # Rounds in which each bucket compares its texts with one hub before all pairs that
 # are still in different components are compared.
 HUB_ROUNDS = 1
@@ -54,7 +57,7 @@ def text_key(text: Column) -> Column:
 
 
 def document_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Inverse document frequency per hashed shingle feature, scaled to 1..2."""
+    """Inverse document frequency per hashed shingle feature, scaled to 1..1.5."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = np.zeros(1 << FEATURE_BITS, dtype=np.int64)
@@ -74,7 +77,7 @@ def document_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
     counts = worded.mapInPandas(count, "feature long, texts long").groupBy("feature").agg(F.sum("texts").alias("texts")).toPandas()
     counts = counts.set_index("feature")["texts"].reindex(range(-1, 1 << FEATURE_BITS), fill_value=0).to_numpy()
     total = max(int(counts[0]), 1)
-    return (1 + np.log((1 + total) / (1 + counts[1:])) / log(1 + total)).astype(np.float32)
+    return (1 + np.log((1 + total) / (1 + counts[1:])) / log(1 + total) / 2).astype(np.float32)
 
 
 def weighted_shingles(texts: list[str], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,7 +88,7 @@ def weighted_shingles(texts: list[str], idf: np.ndarray) -> tuple[np.ndarray, np
     first = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])]))
     counts = np.diff(np.append(first, len(hashes)))
     hashes = hashes[first]
-    return hashes, counts * idf[(hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)], owner[first]
+    return hashes, (1 + np.log(counts)) * idf[(hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)], owner[first]
 
 
 def _draws() -> tuple[np.ndarray, ...]:
@@ -136,11 +139,11 @@ def _agreeing(a: Column, b: Column) -> Column:
 
 
 def _similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose weighted Jaccard similarity reaches the threshold."""
+    """The pairs (a, b) whose similarity reaches the threshold."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = [_jaccard(*(np.frombuffer(x, t) for x, t in zip(row, ("u8", "f4", "u8", "f4"), strict=True))) >= threshold
+            keep = [_similarity(*(np.frombuffer(x, t) for x, t in zip(row, ("u8", "f4", "u8", "f4"), strict=True))) >= threshold
                     for row in zip(batch["ha"], batch["wa"], batch["hb"], batch["wb"], strict=True)]
             yield batch.loc[keep, ["a", "b"]]
 
@@ -148,10 +151,11 @@ def _similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFram
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "ha", "wa", "hb", "wb").mapInPandas(compare, "a string, b string")
 
 
-def _jaccard(ha: np.ndarray, wa: np.ndarray, hb: np.ndarray, wb: np.ndarray) -> float:
+def _similarity(ha: np.ndarray, wa: np.ndarray, hb: np.ndarray, wb: np.ndarray) -> float:
+    """The Jaccard similarity of two texts, weighted or of the sets, whichever is greater."""
     _, i, j = np.intersect1d(ha, hb, assume_unique=True, return_indices=True)
     shared = float(np.minimum(wa[i], wb[j]).sum())
-    return shared / (float(wa.sum()) + float(wb.sum()) - shared)
+    return max(shared / (float(wa.sum()) + float(wb.sum()) - shared), len(i) / (len(ha) + len(hb) - len(i)))
 
 
 def _vectors(docs: DataFrame, wanted: DataFrame, idf) -> DataFrame:
@@ -207,12 +211,18 @@ def _links_in_large_buckets(members: DataFrame, vectors: DataFrame, threshold: f
     """Links between components in buckets of any size.
 
     A bucket's texts are held in blocks.  Each pair of blocks is compared in one
-    row, and only one link for each pair of components comes out of it.
+    row, and of its links only those come out that join components not yet joined.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = {}
+            found, joined = [], {}
+
+            def top(root: str) -> str:
+                while root in joined:
+                    root = joined[root]
+                return root
+
             for at, left, right in zip(batch["at"], batch["left"], batch["right"], strict=True):
                 drawn = [np.array([text["samples"] for text in side]) for side in (left, right)]
                 same = drawn[0][:, None, :] == drawn[1][None, :, :]
@@ -220,12 +230,13 @@ def _links_in_large_buckets(members: DataFrame, vectors: DataFrame, threshold: f
                 near = (same.sum(2) >= LEAST_AGREEING) & (whole[:, :, : at + 1].sum(2) == 1)
                 for i, j in np.argwhere(near):
                     a, b = left[i], right[j]
-                    roots = tuple(sorted((a["root"], b["root"])))
-                    if roots[0] != roots[1] and roots not in found:
+                    roots = top(a["root"]), top(b["root"])
+                    if roots[0] != roots[1]:
                         sides = [np.frombuffer(x[name], t) for x in (a, b) for name, t in (("hashes", "u8"), ("weights", "f4"))]
-                        if _jaccard(*sides) >= threshold:
-                            found[roots] = (a["key"], b["key"])
-            yield pd.DataFrame(list(found.values()), columns=["a", "b"])
+                        if _similarity(*sides) >= threshold:
+                            joined[max(roots)] = min(roots)
+                            found.append((a["key"], b["key"]))
+            yield pd.DataFrame(found, columns=["a", "b"])
 
     block = F.pmod(F.xxhash64("key"), F.ceil(F.col("size") / BLOCK_TEXTS))
     held = F.collect_list(F.struct("key", "root", "samples", "hashes", "weights"))

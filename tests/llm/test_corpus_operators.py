@@ -85,7 +85,7 @@ def test_near_duplicates_equal_all_pairs(spark):
     root = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b]) >= 0.82:
+            if len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b]) >= 0.8:
                 old, new = sorted((root[a], root[b]), reverse=True)
                 root = [new if r == old else r for r in root]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -94,6 +94,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(found[i] // 8 == i // 8 for i in found)
 
 
+def test_near_duplicates_of_a_text_copied_often(spark):
+    """Two edits in a text that most others copy leave a set similarity of 0.83."""
+    base = prose(7, 114).split()
+    edited = [*base[:30], "here", *base[31:80], "there", *base[81:]]
+    rows = [(i, " ".join([*base, f"copy{i}"])) for i in range(300)] + [(300, " ".join(edited)), (301, prose(8, 114))]
+    found = {row.doc_id: row.class_id for row in near_duplicates.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {found[i] for i in range(301)} == {0} and found[301] == 301
+
+
 def test_word_ids_equal_whole_text_encoding(texts):
     words = WordIds(tokenizer_path(), limit=50)
     for text in texts:
