@@ -206,7 +206,7 @@ def test_mix_meets_targets(spark, docs, nothing):
 
 def test_targets_share_the_excess_again():
     found = mixing.targets([("b", 100), ("a", 10), (None, 100)])
-    assert found["a"] == 20 and np.isclose(sum(found.values()), 315) and np.isclose(found[None], 2 * found["b"], atol=1e9)
+    assert found["a"] == 20 and np.isclose(sum(found.values()), 315) and np.isclose(found[None], 2 * found["b"])
 
 
 def test_pseudonyms_keep_format_and_links(spark):
