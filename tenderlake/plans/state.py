@@ -376,7 +376,7 @@ def chunk_counts(
     """Found, known, new, ingested and missing ids per ``days``-day chunk.
 
     ``raw_keys`` is (notice_id, arrival_seq, well_formed) of landed copies; an
-    id is ingested when any of its copies is well-formed.
+    id is ingested when its latest copy is well-formed, as a backfill stores it.
     """
     spark = landed_hits.sparkSession
     chunks = chunk_windows(spark, start, end, days).withColumnRenamed("window_from", "chunk_from").withColumnRenamed(
@@ -389,7 +389,7 @@ def chunk_counts(
         ).alias("chunk_from"),
     )
     known = notices.select("notice_id", F.lit(True).alias("_known"))
-    landed = raw_keys.groupBy("notice_id").agg(F.max("well_formed").alias("_wf"))
+    landed = raw_keys.groupBy("notice_id").agg(F.max_by("well_formed", "arrival_seq").alias("_wf"))
     rows = hits.join(known, "notice_id", "left").join(landed, "notice_id", "left")
     is_new = F.col("_known").isNull()
     per_chunk = rows.groupBy("chunk_from").agg(

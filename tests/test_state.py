@@ -138,3 +138,18 @@ def test_typed_view_bad_text_is_null(spark):
     assert rows[0]["t"] is not None
     assert rows[1]["d"] is None and rows[1]["t"] is None
     assert rows[2]["d"] is None and rows[2]["t"] is None
+
+
+def test_chunk_counts_follow_the_latest_copy(spark):
+    """Made-up ids: good, broken later, mended later, never landed and stored."""
+    hits = [("good", "2026-01-01"), ("broken", "2026-01-02"), ("mended", "2026-01-15"), ("absent", "2026-01-15"), ("stored", "2026-01-01"), ("late", "2026-03-01")]
+    copies = [("good", 1, True), ("broken", 2, True), ("broken", 5, False), ("mended", 3, False), ("mended", 4, True), ("stored", 6, True)]
+    found = state.chunk_counts(
+        spark.createDataFrame(hits, "notice_id string, issue_date string"),
+        spark.createDataFrame([("stored",)], "notice_id string"),
+        spark.createDataFrame(copies, "notice_id string, arrival_seq long, well_formed boolean"),
+        dt.date(2026, 1, 1), dt.date(2026, 1, 31),
+    )
+    counts = [tuple(row)[2:] for row in found.orderBy("chunk_from").collect()]
+    # found, known, new, ingested, missing and the two running sums
+    assert counts == [(3, 1, 2, 1, 0, 1, 0), (2, 0, 2, 1, 1, 2, 1), (0, 0, 0, 0, 0, 2, 1)]
