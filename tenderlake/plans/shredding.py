@@ -104,12 +104,13 @@ def fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content hash and byte size of every distinct landed copy (no parsing)."""
     from ..functions.hashing import byte_size, content_hash
 
+    # Hashed before duplicates go, so that no payload is shuffled.
     raw = Sources(spark, data_dir).table("notice_xml")
-    return raw.dropDuplicates(["notice_id", "arrival_seq"]).select(
+    return raw.select(
         "notice_id", "arrival_seq",
         content_hash(F.col("content")).alias("content_hash"),
         byte_size(F.col("content")).alias("xml_size"),
-    )
+    ).dropDuplicates(["notice_id", "arrival_seq"])
 
 
 def scan_raw_xml(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,12 +35,15 @@ def _ts(value) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def materialize(df: DataFrame, root: str, name: str) -> DataFrame:
+def materialize(df: DataFrame, root: str, name: str, by: str | None = None) -> DataFrame:
     """Write ``df`` under the run's folder and read it back (cuts lineage, so
-    later actions neither recompute nor re-parse)."""
+    later actions neither recompute nor re-parse).  With ``by`` each value of that
+    column has its own folder, so that reading one value reads nothing else; use a
+    new ``root`` then, since folders of values that no longer occur would stay."""
     path = f"{root}/_work/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write if by is None else df.repartition(by).write.partitionBy(by)
+    writer.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def restrict_to_ids(df: DataFrame, ids: DataFrame, key: list[str] | str = "notice_id") -> DataFrame:
@@ -307,6 +310,21 @@ def _latest_copy_keys(raw: DataFrame) -> DataFrame:
     return raw.groupBy("notice_id").agg(F.max("arrival_seq").alias("arrival_seq"))
 
 
+def _shred_latest(todo_ids: DataFrame, raw: DataFrame, root: str, batch_id: str) -> DataFrame:
+    """Archive and shred the latest landed copy of each id in ``todo_ids``;
+    malformed copies are quarantined as well."""
+    candidates = restrict_to_ids(raw, todo_ids)
+    latest = _latest_copy_keys(candidates)
+    chosen = candidates.join(latest, ["notice_id", "arrival_seq"], "left_semi")
+    store.archive_raw(chosen, root, batch_id)
+    copies = materialize(_distinct_shredded(chosen), root, f"copies-{batch_id}")
+    store.quarantine(
+        copies.where(~F.col("well_formed")).select("notice_id", "arrival_seq", F.col("rejected_content").alias("content")),
+        root, batch_id,
+    )
+    return copies
+
+
 def _ingest_new(
     spark: SparkSession,
     data_dir: str,
@@ -321,15 +339,7 @@ def _ingest_new(
 ) -> dict:
     """Ingest the latest landed copy of each id in ``todo_ids`` (unknown ids)."""
     s = Sources(spark, data_dir)
-    candidates = restrict_to_ids(raw, todo_ids)
-    latest = _latest_copy_keys(candidates)
-    chosen = candidates.join(latest, ["notice_id", "arrival_seq"], "left_semi")
-    store.archive_raw(chosen, root, batch_id)
-    copies = materialize(_distinct_shredded(chosen), root, f"copies-{batch_id}")
-    store.quarantine(
-        copies.where(~F.col("well_formed")).select("notice_id", "arrival_seq", F.col("rejected_content").alias("content")),
-        root, batch_id,
-    )
+    copies = _shred_latest(todo_ids, raw, root, batch_id)
     good = copies.where("well_formed")
     new_n, new_p, changelog = cdc.apply_copies(notices, parties, good, s.landed_hits, _ts(run_ts), source)
     _commit_batch(new_n, new_p, cdc.changelog_table(changelog), root, run_ts.date(), batch_id)
@@ -439,10 +449,11 @@ def backfill(
 ) -> DataFrame:
     """Ingest every unknown id issued in [start, end], once, as source backfill.
 
-    Ids are taken in (issue date, id) order in batches of ``batch_size``;
-    every batch commits a snapshot, so a stopped run restarts from its last
-    commit (already ingested ids are then known and skipped).  ``stop_after``
-    stops after that many batches (to exercise a restart).
+    Payloads are parsed once.  Ids are taken in (issue date, id) order in batches
+    of ``batch_size``; every batch commits its own rows as an addition to state,
+    so a stopped run restarts from its last commit (already ingested ids are then
+    known and skipped).  A finished run folds the additions into a whole snapshot.
+    ``stop_after`` stops after that many batches (to exercise a restart).
     """
     root = state_root or scratch_path(spark, "backfill")
     s = Sources(spark, data_dir)
@@ -450,25 +461,31 @@ def backfill(
     if store.latest_version(spark, root) is None:
         store.write_snapshot(notices, parties, root, batch_id="seed")
         notices, parties, _ = store.read_snapshot(spark, root)
-    if start <= end:
-        _write_report(
-            spark, root, f"chunks-{start}-{end}", chunk_counts(s.landed_hits, notices, _raw_keys(s, notices, start, end), start, end)
-        )
+    name = f"backfill-{start}-{end}"
+    work = scratch_path(spark, "backfill-work")
     hits = filter_issue_date(s.landed_hits, start, end) if start <= end else s.landed_hits.where(F.lit(False))
-    todo = hits.join(notices.select("notice_id"), "notice_id", "left_anti").select("notice_id", "issue_date")
+    todo = hits.join(notices.select("notice_id"), "notice_id", "left_anti").select("notice_id", "issue_date", "publication_date")
     todo = global_rank(todo, [F.col("issue_date").asc_nulls_last(), F.col("notice_id").asc()])
-    todo = materialize(todo.withColumn("batch", ((F.col("rank") - 1) / batch_size).cast("long")), root, "todo")
+    todo = materialize(todo.withColumn("batch", ((F.col("rank") - 1) / batch_size).cast("long")), work, "todo", by="batch")
+    copies = _shred_latest(todo, s.raw, root, store.next_batch_id(spark, root, name))
+    if start <= end:
+        _write_report(spark, root, f"chunks-{start}-{end}", chunk_counts(s.landed_hits, notices, copies, start, end))
+    good = copies.where("well_formed").drop("rejected_content").join(todo.select("notice_id", "batch"), "notice_id")
+    good = materialize(good, work, "batches", by="batch")
     n_batches = todo.agg(F.max("batch")).first()[0]
     n_batches = 0 if n_batches is None else int(n_batches) + 1
-    done = 0
-    for b in range(n_batches):
-        if stop_after is not None and done >= stop_after:
-            break
-        notices, parties, _ = store.read_snapshot(spark, root)
-        ids = todo.where(F.col("batch") == b).select("notice_id")
-        batch_id = store.next_batch_id(spark, root, f"backfill-{start}-{end}")
-        _ingest_new(spark, data_dir, root, ids, s.raw, run_ts, "backfill", batch_id, notices, parties)
-        done += 1
+    no_notices, no_parties = spark.createDataFrame([], NOTICES_SCHEMA), spark.createDataFrame([], PARTIES_SCHEMA)
+    for b in range(n_batches)[:stop_after]:
+        batch = good.where(F.col("batch") == b)
+        added = cdc.apply_copies(
+            no_notices, no_parties, batch, todo.where(F.col("batch") == b), _ts(run_ts), "backfill",
+            classification=batch.select("notice_id", "arrival_seq", F.lit("new").alias("change_type")),
+        )
+        batch_id = store.next_batch_id(spark, root, name)
+        store.append_changelog(cdc.changelog_table(added[2]), root, run_ts.date(), batch_id)
+        store.write_snapshot(added[0], added[1], root, batch_id, adds=True)
+    if stop_after is None or stop_after >= n_batches:
+        store.fold_snapshot(spark, root)
     return store.read_snapshot(spark, root)[0]
 
 

@@ -16,6 +16,7 @@ from ..schemas import SEARCH_BODY_DDL
 JSON_OPTIONS = {"allowUnquotedControlChars": "true", "mode": "PERMISSIVE"}
 
 HIT_ORDER = ["fetched_at", "fetch_id", "pos"]
+LONG_TEXTS = ["heading", "description"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -73,15 +74,17 @@ def first_occurrence(hits: DataFrame, order: list[str] | None = None) -> DataFra
     pos by default).
 
     ``min_by`` is combined map-side, so an id repeated across many pages is
-    reduced to one row per task before the shuffle.
+    reduced to one row per task before the shuffle.  Long texts are picked apart
+    from the rest, so that Spark leaves them out where a job doesn't read them.
     """
-    order = order or HIT_ORDER
-    payload = [c for c in hits.columns if c != "notice_id"]
+    earliest = F.struct(*(order or HIT_ORDER))
+    texts = [c for c in LONG_TEXTS if c in hits.columns]
+    payload = [c for c in hits.columns if c != "notice_id" and c not in texts]
     return (
         hits.where(F.col("notice_id").isNotNull())
         .groupBy("notice_id")
-        .agg(F.min_by(F.struct(*payload), F.struct(*order)).alias("_h"))
-        .select("notice_id", "_h.*")
+        .agg(F.min_by(F.struct(*payload), earliest).alias("_h"), *[F.min_by(c, earliest).alias(c) for c in texts])
+        .select("notice_id", "_h.*", *texts)
     )
 
 

@@ -28,9 +28,10 @@ def test_replayed_batch_changes_only_last_seen(spark, odd, scratch_dir):
 
 def test_restarted_backfill_equals_one_run(spark, odd, tmp_path):
     whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
-    expected = state.backfill(spark, odd, state_root=whole, batch_size=40)
-    state.backfill(spark, odd, state_root=parts, batch_size=40, stop_after=1)
-    found = state.backfill(spark, odd, state_root=parts, batch_size=40)
+    expected = state.backfill(spark, odd, state_root=whole, batch_size=8)
+    stopped = state.backfill(spark, odd, state_root=parts, batch_size=8, stop_after=1)
+    assert 0 < expected.count() - stopped.count() and stopped.count() > state.load_state(spark, odd).count()
+    found = state.backfill(spark, odd, state_root=parts, batch_size=8)
     assert sorted(expected.collect()) == sorted(found.collect())
     assert _events(spark, parts) == _events(spark, whole)
     key = lambda root: sorted(store.read_archive(spark, root).select("notice_id", "arrival_seq").collect())
