@@ -247,9 +247,10 @@ def _links_in_large_buckets(members: DataFrame, vectors: DataFrame, threshold: f
 
 
 def text_classes(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """One row per distinct text with words: key, id (its least) and class_id.
+    """One row per distinct text with words: key, id (its least), root and class_id.
 
-    The class id is the least id among all texts linked directly or in steps.
+    Texts linked directly or in steps have one root, a key.  The class id is the
+    least id among them; classes without an id have none, and ids may repeat.
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), text_key(F.col(text)).alias("key"))
     idf = spark.sparkContext.broadcast(document_weights(docs))
@@ -279,7 +280,7 @@ def text_classes(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
 
     rooted = texts.select("key", "id").join(roots, texts["key"] == roots["node"], "left").select("key", "id", F.coalesce("root", "key").alias("root"))
     rooted = _kept(spark, rooted, "roots")
-    return rooted.join(rooted.groupBy("root").agg(F.min("id").alias("class_id")), "root").select("key", "id", "class_id")
+    return rooted.join(rooted.groupBy("root").agg(F.min("id").alias("class_id")), "root").select("key", "id", "root", "class_id")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -295,10 +296,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id: str = "doc_id", te
 def one_of_each(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` with one document left of each class, unchanged.
 
-    The document with the least id stays; rows without words all stay.
+    The document with the least id stays, one without an id only where no other has
+    one; rows without words all stay.
     """
-    classes = text_classes(spark, docs, id, text, threshold)
-    stays = classes.where(F.col("id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("key").alias("__stays")).withColumnRenamed("class_id", "__id")
+    first = F.min_by(F.struct("key", "id"), F.struct(F.isnull("id"), "id", "key"))
+    stays = text_classes(spark, docs, id, text, threshold).groupBy("root").agg(first.alias("first"))
+    stays = stays.select(F.col("first.key").alias("__stays"), F.col("first.id").alias("__id"))
     keyed = docs.withColumn("__key", text_key(F.col(text)))
     same = (keyed["__key"] == stays["__stays"]) & keyed[id].eqNullSafe(stays["__id"])
     chosen = keyed.where("__key is not null").join(stays, same, "left_semi").dropDuplicates(["__key", id])

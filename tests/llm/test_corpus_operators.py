@@ -71,6 +71,14 @@ def test_near_duplicates_find_copies_and_leave_others(spark, docs, nothing):
     assert near_duplicates.near_duplicates(spark, nothing).count() == 0
 
 
+def test_one_of_each_keeps_different_texts_without_or_with_equal_ids(spark):
+    a, b, c, d, e = (prose(seed, 60) for seed in range(20, 25))
+    rows = [(None, a), (None, b), (None, b), (None, b + " tail"), (7, c), (7, d), (None, e), (8, e + " tail")]
+    kept = near_duplicates.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = Counter((row.doc_id, row.text.removesuffix(" tail")) for row in kept)
+    assert found == Counter([(None, a), (None, b), (7, c), (7, d), (8, e)])
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     """Chains of edited texts: classes are the components over all pairs at 0.8."""
     rng = np.random.default_rng(5)
