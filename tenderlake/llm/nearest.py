@@ -9,6 +9,8 @@ neither a popular vector nor a growing table makes a group larger.
 Components are turned into whole numbers, floor(scale * x), before scoring.
 Vectors that are null, empty or hold null or non-finite components take no part;
 a shorter vector counts as ending in zeros.  Ties go to the smaller id.
+Rows that share an id are one candidate and one query: two ids score the greatest
+product of their vectors, so a repeated row changes nothing.
 """
 
 from __future__ import annotations
@@ -64,18 +66,21 @@ def nearest(
             yield batch[["id", "v", "asks"]].assign(cell=cell, apart=radius)
 
     dealt = data.mapInPandas(deal, "id long, v array<long>, asks boolean, cell int, apart double")
-    cells = dealt.groupBy("cell").agg(F.count("*").alias("n"), F.max("apart").alias("radius")).toPandas().set_index("cell")
+    cells = dealt.groupBy("cell").agg(F.count("*").alias("n"), F.max("apart").alias("radius"), F.count_if("asks").alias("asks")).toPandas().set_index("cell")
     sizes = cells["n"].reindex(range(len(pivots)), fill_value=0).to_numpy()
     radii = cells["radius"].reindex(range(len(pivots)), fill_value=0.0).to_numpy()
+    # Each id counts in one cell, so that k neighbours are k different ids.
+    homes = dealt.groupBy("id").agg(F.min("cell").alias("cell")).groupBy("cell").agg(F.count("*").alias("n")).toPandas().set_index("cell")
+    ids_at = homes["n"].reindex(range(len(pivots)), fill_value=0).to_numpy()
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             q = _matrix(batch["v"].tolist(), width).astype(float)
             centre, spread = q @ pivots.T, np.linalg.norm(q, axis=1)[:, None] * radii * (1 + 1e-9) + 1
             order = np.argsort(-(centre - spread), axis=1)
-            enough = (np.cumsum(sizes[order], axis=1) > k).argmax(1)
+            enough = (np.cumsum(ids_at[order], axis=1) > k).argmax(1)
             sure = np.take_along_axis(centre - spread, order, 1)[np.arange(len(q)), enough]
-            sure[sizes.sum() <= k] = -np.inf
+            sure[ids_at.sum() <= k] = -np.inf
             matters = (centre + spread >= sure[:, None]) & (sizes > 0)
             yield batch[["id", "v"]].assign(cell=[np.flatnonzero(row) for row in matters])
 
@@ -93,15 +98,18 @@ def nearest(
             for row in batch.itertuples(index=False):
                 asking, ids = np.frombuffer(row.query_ids, "i8"), np.frombuffer(row.ids, "i8")
                 scores = _product(np.frombuffer(row.q, "i8").reshape(-1, width), np.frombuffer(row.x, "i8").reshape(-1, width))
-                best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
+                first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+                if len(first) < len(ids):
+                    ids, scores = ids[first], np.maximum.reduceat(scores, first, axis=1)
+                scores[asking[:, None] == ids] = -np.iinfo("i8").max
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
                 found = pd.DataFrame({"query_id": np.repeat(asking, best.shape[1]), "id": ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()})
                 yield found[found["query_id"] != found["id"]]
 
-    asked = dealt.where("asks").select("id", "v").mapInPandas(route, "id long, v array<long>, cell array<int>")
+    asked = dealt.where("asks").select("id", "v").distinct().mapInPandas(route, "id long, v array<long>, cell array<int>")
     asked = asked.select("id", "v", F.explode("cell").alias("cell"))
-    n_queries = dealt.where("asks").count()
-    asked = blocks(asked, np.full(len(pivots), n_queries)).select("cell", F.col("ids").alias("query_ids"), F.col("x").alias("q"))
+    asked = blocks(asked, np.full(len(pivots), cells["asks"].sum())).select("cell", F.col("ids").alias("query_ids"), F.col("x").alias("q"))
     pairs = asked.join(blocks(dealt.select("id", "v", "cell"), sizes), "cell").select("query_ids", "q", "ids", "x")
-    found = pairs.mapInPandas(score, "query_id long, id long, score long")
+    found = pairs.mapInPandas(score, "query_id long, id long, score long").groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id), "score")

@@ -175,6 +175,22 @@ def test_nearest_equals_brute_force_with_ties(spark):
     assert nearest.nearest(spark, vectors.where("vec_id > 499"), F.lit(True)).count() == 0
 
 
+def test_nearest_counts_repeated_ids_once(spark):
+    """Repeated queries and candidates, and ids with several vectors."""
+    x = np.random.default_rng(4).normal(size=(300, 6)).astype("f4")
+    ids = np.arange(300)
+    ids[290:] = [0, 0, 20, 20, 7, 7, 9, 11, 13, 40]
+    x[290:296] = x[ids[290:296]]
+    rows = [(int(i), v.tolist()) for i, v in zip(ids, x, strict=True)] + [(0, x[0].tolist())] * 20
+    found = nearest.nearest(spark, spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0).toPandas()
+    whole = np.floor(1024 * x.astype(float)).astype(int)
+    for i in range(0, 290, 20):
+        scores = {int(j): int((whole[ids == i] @ whole[ids == j].T).max()) for j in set(ids) - {i}}
+        best = sorted(scores, key=lambda j: (-scores[j], j))[:10]
+        own = found[found.query_id == i].sort_values("rank")
+        assert own.vec_id.tolist() == best and own.score.tolist() == [scores[j] for j in best]
+
+
 def test_language_of_held_out_texts(spark, nothing):
     vocabulary = tokenizer_path("piece_bpe_32k.model")
     rows = [(i, prose(i, 60, "aeiouy" if i % 2 else "bcdfgh"), "vowels" if i % 2 else "consonants") for i in range(60)]
