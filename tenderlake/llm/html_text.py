@@ -5,11 +5,13 @@ gives each line its text-to-tag ratio: characters of text per tag, where the tex
 of links counts for nothing.  The ratios are smoothed with a Gaussian and lines
 above a threshold taken from their spread form the content region.
 
-Marked-up structure decides first where there is any.  Lines inside navigation,
-headers, footers, sidebars, forms, adverts, notices and reader comments never
-count, and inside an article or main element every other line does, so a short
-paragraph of an article is kept.  Ratios choose among lines of pages without such
-an element.
+Marked-up structure adds to the region and takes nothing from it.  A main element and
+a page's only article are content as a whole, so a short paragraph in them is kept.  Of
+several articles, which may be teasers, those are whole that have half their text in
+the region.
+
+Lines inside navigation, page headers, footers, sidebars, forms, adverts, notices and
+reader comments never count.
 
 A null or empty page has an empty text.
 """
@@ -26,7 +28,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Elements whose text is never part of the content.
-SKIPPED = set("script style noscript template head title nav footer aside form button select textarea svg iframe object dialog menu canvas audio video".split())
+SKIPPED = set("script style noscript template head title nav footer aside button select textarea svg iframe object dialog menu canvas audio video".split())
 # Elements that end one line and begin another.
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -45,44 +47,61 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td"
 SPACE = re.compile(r"\s+")
 
 
+class _Wrapper:
+    """An element that holds page furniture."""
+
+    def __init__(self, outer: _Wrapper | None):
+        self.outer, self.furniture = outer, True
+
+
 class _Lines(HTMLParser):
-    """Collects lines as [text, link characters, tags, in article, furniture]."""
+    """Collects lines as [pieces of text, tags, article].
+
+    A piece is (text, link characters, wrapper).  Articles are numbered from 1, main
+    elements from -1 down, and 0 is the rest of the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []
-        self.lines: list[list] = [["", 0, 1, False, False]]
+        self.open: list[tuple[str, int, bool, _Wrapper | None]] = []
+        self.lines: list[list] = [[[], 1, 0]]
+        self.articles = 0
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[int, bool, _Wrapper | None]:
+        return self.open[-1][1:] if self.open else (0, False, None)
 
     def _new_line(self) -> None:
-        if self.lines[-1][0].strip():
-            self.lines.append(["", 0, 1, *self._state()])
+        if any(text.strip() for text, *_ in self.lines[-1][0]):
+            self.lines.append([[], 1, self._state()[0]])
         else:
-            self.lines[-1][2:] = [self.lines[-1][2] + 1, *self._state()]
+            self.lines[-1][1:] = [self.lines[-1][1] + 1, self._state()[0]]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self.handle_data(" ")
-        self.lines[-1][2] += 1
+        self.lines[-1][1] += 1
         if tag in VOID:
             return self._new_line() if tag == "hr" else None
         if tag in BLOCKS:
             while self.open and (self.open[-1][0] in CLOSES.get(tag, ()) or "p" in (x[0] for x in self.open[-3:]) and self.open[-1][0] not in BLOCKS - {"p"}):
                 self.open.pop()
-        article, furniture = self._state()
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
-        main = tag in ("article", "main") or "role" in dict(attrs) and dict(attrs)["role"] == "main"
-        outer_header = tag == "header" and not article
-        furniture = furniture or tag in SKIPPED or hidden or outer_header or (tag not in ("html", "body") and not main and bool(FURNITURE.search(named)))
-        self.open.append((tag, article or main, furniture))
+        article, skipped, wrapper = self._state()
+        known = dict(attrs)
+        named = " ".join(known.get(name) or "" for name in ("class", "role", "id")).strip()
+        hidden = "hidden" in known or known.get("aria-hidden") == "true"
+        main = tag == "main" or known.get("role") == "main"
+        skipped = skipped or tag in SKIPPED or hidden or (tag == "header" and not article)
+        if main or tag == "article":
+            self.articles += not skipped
+            article = -self.articles if main else self.articles
+        elif tag == "form" or (named and tag not in ("html", "body") and FURNITURE.search(named)):
+            wrapper = _Wrapper(wrapper)
+        self.open.append((tag, article, skipped, wrapper))
         if tag in BLOCKS:
             self._new_line()
 
     def handle_endtag(self, tag: str) -> None:
-        self.lines[-1][2] += 1
+        self.lines[-1][1] += 1
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
@@ -91,13 +110,10 @@ class _Lines(HTMLParser):
             self._new_line()
 
     def handle_data(self, data: str) -> None:
-        article, furniture = self._state()
-        if furniture:
-            return
-        line = self.lines[-1]
-        line[0] += data
-        if any(x[0] == "a" for x in self.open):
-            line[1] += len(SPACE.sub("", data))
+        _, skipped, wrapper = self._state()
+        if not skipped:
+            linked = any(x[0] == "a" for x in self.open)
+            self.lines[-1][0].append((data, len(SPACE.sub("", data)) if linked else 0, wrapper))
 
 
 def main_text(html: str | None) -> str:
@@ -105,12 +121,25 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    lines = [(SPACE.sub(" ", text).strip(), links, tags, article) for text, links, tags, article, _ in parser.lines]
-    lines = [line for line in lines if line[0]]
-    if any(article for *_, article in lines):
-        return "\n".join(text for text, *_, article in lines if article)
-    ratios = np.array([max(0, len(text.replace(" ", "")) - links) / tags for text, links, tags, _ in lines])
-    return "\n".join(text for (text, *_), keep in zip(lines, content_region(ratios), strict=True) if keep)
+    lines = []
+    for pieces, tags, article in parser.lines:
+        pieces = [piece for piece in pieces if not (piece[2] and piece[2].furniture)]
+        text = SPACE.sub(" ", "".join(piece[0] for piece in pieces)).strip()
+        if text:
+            lines.append((text, max(0, len(text.replace(" ", "")) - sum(piece[1] for piece in pieces)), tags, article))
+    region = content_region(np.array([size / tags for _, size, tags, _ in lines]))
+    whole = _whole_articles(lines, region)
+    return "\n".join(text for (text, *_, article), keep in zip(lines, region, strict=True) if keep or article in whole)
+
+
+def _whole_articles(lines: list[tuple[str, int, int, int]], region: np.ndarray) -> set[int]:
+    """The articles and main elements all of whose lines are content."""
+    inside: dict[int, int] = {}
+    for (_, size, _, article), keep in zip(lines, region, strict=True):
+        if article:
+            inside[article] = inside.get(article, 0) + (size if keep else -size)
+    several = sum(article > 0 for article in inside) > 1
+    return {article for article, more in inside.items() if article < 0 or not several or more > 0}
 
 
 def content_region(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:

@@ -280,3 +280,11 @@ def test_main_text_of_pages(spark):
     assert rows[0][0] == "Head & line\nOne two. three\nFour"
     assert rows[1][0] == ("long text here " * 20).strip() + "\n" + ("more of the text " * 20).strip()
     assert [row[0] for row in rows[2:4]] == ["", ""]
+
+
+def test_main_text_beside_teaser_articles():
+    body = [f"Paragraph {i} of the body. " + "It has many words of plain text. " * 12 for i in range(5)]
+    teasers = "".join(f"<article><h3><a href={i}>Teaser {i}</a></h3><p>In short.</p></article>" for i in range(4))
+    page = "<div>" + "".join(f"<p>{text}</p>" for text in body) + f"</div><div>{teasers}</div>"
+    assert html_text.main_text(page).split("\n") == [text.strip() for text in body]
+    assert html_text.main_text(f"<article><p>{body[0]}</p><p>Short.</p></article><p>{body[1]}</p>").split("\n") == [body[0].strip(), "Short.", body[1].strip()]
