@@ -11,7 +11,8 @@ several articles, which may be teasers, those are whole that have half their tex
 the region.
 
 Lines inside navigation, page headers, footers, sidebars, forms, adverts, notices and
-reader comments never count.
+reader comments never count.  Elements are known as such by their tag, or by a class,
+id or role that says nothing else, unless they hold an article or main element.
 
 A null or empty page has an empty text.
 """
@@ -35,20 +36,29 @@ BLOCKS = set(
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that hold page furniture by their class, id or role.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|newsletter|subscribe|popup|modal|"
-    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|footer|header|masthead|comments?|replies|disqus|respond|related|share|sharing|social|"
-    r"widget|login|search|toolbar|pagination|complementary|contentinfo)(?:$|[\s_-]|\d)",
-    re.IGNORECASE,
+# Names (classes, ids and roles) of page furniture: words for it, alone or with words for its place or form.
+COMMENTS = r"comments?|replies|reply|disqus|respond"
+WORDS = (
+    r"ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|newsletter|subscribe|popup|modal|"
+    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|footer|header|masthead|related|share|sharing|social|"
+    r"widget|login|search|toolbar|pagination|complementary|contentinfo"
 )
+PLACES = r"site|main|top|bottom|box|bar|block|list|item|links?|buttons?|icons|container|wrapper|wrap|area|slot|unit|inner|body|form|posts?|articles|div|\d+"
+
+
+def _named(words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|\s)(?:(?:{PLACES})[_-]+)*(?:{words})\d*(?:[_-]+(?:{words}|{PLACES}))*(?:$|\s)", re.IGNORECASE)
+
+
+FURNITURE, READERS = _named(f"{WORDS}|{COMMENTS}"), _named(COMMENTS)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Paragraphs close each other; so do items, cells and rows.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 SPACE = re.compile(r"\s+")
 
 
 class _Wrapper:
-    """An element that holds page furniture."""
+    """An element that looks like furniture, until an article is found in it."""
 
     def __init__(self, outer: _Wrapper | None):
         self.outer, self.furniture = outer, True
@@ -87,13 +97,16 @@ class _Lines(HTMLParser):
                 self.open.pop()
         article, skipped, wrapper = self._state()
         known = dict(attrs)
-        named = " ".join(known.get(name) or "" for name in ("class", "role", "id")).strip()
+        named = " ".join(known.get(name) or "" for name in ("class", "role", "id") if name != "id" or tag not in HEADINGS).strip()
         hidden = "hidden" in known or known.get("aria-hidden") == "true"
         main = tag == "main" or known.get("role") == "main"
         skipped = skipped or tag in SKIPPED or hidden or (tag == "header" and not article)
-        if main or tag == "article":
+        if (main or tag == "article") and not READERS.search(named):
             self.articles += not skipped
             article = -self.articles if main else self.articles
+            around = wrapper
+            while around and not skipped:
+                around.furniture, around = False, around.outer
         elif tag == "form" or (named and tag not in ("html", "body") and FURNITURE.search(named)):
             wrapper = _Wrapper(wrapper)
         self.open.append((tag, article, skipped, wrapper))

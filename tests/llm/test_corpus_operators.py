@@ -288,3 +288,10 @@ def test_main_text_beside_teaser_articles():
     page = "<div>" + "".join(f"<p>{text}</p>" for text in body) + f"</div><div>{teasers}</div>"
     assert html_text.main_text(page).split("\n") == [text.strip() for text in body]
     assert html_text.main_text(f"<article><p>{body[0]}</p><p>Short.</p></article><p>{body[1]}</p>").split("\n") == [body[0].strip(), "Short.", body[1].strip()]
+
+
+def test_main_text_keeps_sections_whose_names_hold_a_furniture_word():
+    page = """<div class="layout has-sidebar"><div class="sidebar"><p>Aside</p></div><div class="main-menu">Menu</div><article><h2 id="side-effects">Side effects</h2>
+      <section id="related-work"><p>Related work</p></section><h2 id="search">Search</h2><div class="comments"><article class="comment-body">First!</article></div></article></div>"""
+    assert html_text.main_text(page) == "Side effects\nRelated work\nSearch"
+    assert html_text.main_text(f'<div class="sidebar">{page}</div>') == html_text.main_text(f"<form>{page}</form>") == html_text.main_text(page)
