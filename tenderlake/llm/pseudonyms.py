@@ -6,6 +6,10 @@ of the same format.  The replacement is a keyed permutation (a Feistel network),
 equal values get equal pseudonyms in every document, different values different
 ones, and a card number still passes its check digit.
 
+Dates are those in digits with a four-digit year, before or after day and month; one
+that can be read as day/month/year is.  Telephone numbers are international ones with
+a +, national ones with a leading 0 and separators, and ten digits grouped 3-3-4.
+
 A number that fails its validation is no such number and stays as it is, as does
 all other text.  A null text stays null.  Who holds the key can undo the pseudonyms;
 keep it apart from the data.
@@ -22,8 +26,12 @@ PATTERNS = {
     "email": r"(?<![\w.+-])[\w+-][\w.+-]*@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,}(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
-    "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
+    "date": r"(?<![\d/-])(?<!\d\.)(?:"
+    + "|".join(rf"(?:19|20)\d\d{s}[01]?\d{s}[0-3]?\d|[0-3]?\d{s}[0-3]?\d{s}(?:19|20)\d\d" for s in ("-", "/", r"\."))
+    + r")(?![\d/-]|\.\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "grouped": r"(?<![\w+-])(?<!\d[.)])(?:1[ .-])?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]|\.\d)",
+    "trunk": r"(?<![\w+-])(?<!\d[.)])(?=\(?0[1-9](?:\)?[ /.-]{0,2}\d){7,10}(?![\w-]|[ .]\d))(?:\(0\d{1,4}\)[ /-]?|0\d{1,4}[ /.-])\d{2,8}(?:[ .-]\d{2,8}){0,4}(?![\w-]|[ .]\d)",
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
@@ -31,6 +39,8 @@ ANY = "|".join(PATTERNS.values())
 ROUNDS = 8
 CHUNK = 20
 FIRST_DAY, DATE_SIDES = "1900-01-01", (240, 305)
+# Four days in ten are up to the 12th; no row of moves ends on such days this often.
+LATE_TURNS = 40
 
 
 def bind(value: Column, body) -> Column:
@@ -117,16 +127,33 @@ def _ip(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
+    """Another day, with year, month and day in the same order and padded alike."""
     sides = [F.lit(n).cast("long") for n in DATE_SIDES]
     first = F.to_date(F.lit(FIRST_DAY))
 
     def moved(day: Column) -> Column:
         n = F.datediff(day, first).cast("long")
         pair = feistel(F.floor(n / DATE_SIDES[1]), n % DATE_SIDES[1], *sides, key, F.lit("date"))
-        new = bind(pair, lambda p: F.date_add(first, (p["x"] * DATE_SIDES[1] + p["y"]).cast("int")).cast("string"))
-        return F.when(day.isNull(), found).otherwise(new)
+        return bind(pair, lambda p: F.date_add(first, (p["x"] * DATE_SIDES[1] + p["y"]).cast("int")))
+
+    def moved_late(day: Column) -> Column:
+        """Move on until the day is above 12, so that it can't be read as a month."""
+        again = lambda new, turn: F.when((turn > 1) & (F.day(new) > 12), new).otherwise(moved(new))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(LATE_TURNS)), day, again)
+
+    def renumbered(parts: Column) -> Column:
+        read = lambda *places: F.concat_ws("-", *[F.get(parts, F.lit(i)) for i in places]).try_cast("date")
+        short = found.rlike(r"(?<!\d)\d(?!\d)")
+        number = lambda n: F.when(short, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
+        written = lambda new, *order: bind(new, lambda d: F.array_join(F.array(*[{"y": F.year(d).cast("string"), "m": number(F.month(d)), "d": number(F.day(d))}[x] for x in order]), "-"))
+        return (
+            F.when(F.length(F.get(parts, F.lit(0))) == 4, F.when(read(0, 1, 2).isNotNull(), written(moved(read(0, 1, 2)), *"ymd")))
+            .when(read(2, 1, 0).isNotNull(), written(moved(read(2, 1, 0)), *"dmy"))
+            .when(read(2, 0, 1).isNotNull(), written(moved_late(read(2, 0, 1)), *"mdy"))
+        )
 
-    return bind(found.try_cast("date"), moved)
+    new = bind(F.split(found, "[-/.]"), renumbered)
+    return F.coalesce(F.replace(new, F.lit("-"), F.regexp_extract(found, "[-/.]", 0)), found)
 
 
 def _email(found: Column, key: str) -> Column:
@@ -146,6 +173,8 @@ def pseudonym(found: Column, key: str) -> Column:
         (whole("ip"), _ip(found, key)),
         (whole("date"), _date(found, key)),
         (found.startswith("+"), _digits(found, F.length(F.regexp_extract(found, "^\\+(?:\\d{1,3}(?=[ .(-])|\\d)", 0)), key, "phone")),
+        (whole("grouped"), _digits(found, F.length(F.regexp_extract(found, "^1[ .-]", 0)), key, "phone")),
+        (whole("trunk"), _digits(found, F.length(F.regexp_extract(found, "^\\(?0", 0)), key, "phone")),
         (whole("social"), _digits(found, F.lit(0), key, "social")),
         (whole("card"), _card(found, key)),
     ]

@@ -248,6 +248,26 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch('"[0-9a-f]{40}"', made[4]) and made[4] != rows[4]
 
 
+def test_pseudonyms_of_national_dates_and_telephone_numbers(spark):
+    rows = ["12/03/1999", "12.03.1999", "1999-03-12", "03/25/1999", "1/2/1999", "(017) 555-7713", "+1 (017) 555-7713", "555-123-4567", "030 1234567", "(030) 123 45 67", "0171/5557713", "01 23 45 67 89"]
+    same = ["31/02/1999", "1.2.1999.4", "3/4", "555-1234", "10 000 000", "1999-2004", "12/13/14"]
+    texts = spark.createDataFrame([(f"On {x}, or {x}.",) for x in rows + same], "text string")
+    made = [row[0] for row in texts.select(pseudonyms.pseudonymised(F.col("text"), "k")).collect()]
+    new = [re.fullmatch(r"On (.*), or \1\.", text)[1] for text in made]
+    assert new[len(rows):] == same and not set(new) & set(rows)
+    shape = lambda text: re.sub(r"\d", "0", text)
+    assert all(shape(a) == shape(b) for a, b in zip(rows, new, strict=False) if a != "1/2/1999")
+    day, month, year = new[0].split("/")
+    assert new[1] == f"{day}.{month}.{year}" and new[2] == f"{year}-{month}-{day}" and int(new[3].split("/")[1]) > 12 >= int(new[3].split("/")[0])
+    assert new[6] == f"+1 {new[5]}" and all(x.lstrip("(")[0] == "0" for x in new[8:12])
+
+
+def test_late_days_stay_one_to_one(spark):
+    days = spark.sql("select date_format(day, 'MM/dd/yyyy') d from (select explode(sequence(date'1990-01-01', date'1999-12-31')) day) where day(day) > 12")
+    made = [row[0] for row in days.select(pseudonyms.pseudonymised(F.col("d"), "k")).collect()]
+    assert len(set(made)) == len(made) and all(int(text[3:5]) > 12 for text in made)
+
+
 def test_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(pseudonyms.permuted(F.col("n"), 10, "k", "t").alias("p")).distinct().count() == 1000
