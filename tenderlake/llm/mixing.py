@@ -4,7 +4,8 @@ Each source has a budget of words.  A source that is smaller than its budget is
 taken whole as often as it fits (complete epochs); the rest of the budget is a
 weighted sample: every document draws an exponential key divided by its weight
 (Efraimidis and Spirakis), and documents are taken in order of that key until the
-budget is spent.  The document at the limit gives only the words still missing.
+budget is spent.  The document at the limit counts with the words still missing; in
+the mix itself it is whole or left out, whichever is nearer.
 
 No source is sorted as a whole.  Sizes are summed over narrow ranges of keys, which
 shows the range where the budget ends; only that range is sorted.  Keys come from a
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderlake.llm.text import word_count, words
+from tenderlake.llm.text import word_count
 from tenderlake.session import scratch_path
 
 WEIGHTS = (3, 1, 2)
@@ -95,15 +96,13 @@ def mix(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "t
 def mixed_documents(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", weight: Column | None = None) -> DataFrame:
     """The mix itself: rows of ``docs`` as often as they are taken.
 
-    Of a document taken in part the text holds the first words only, joined by
-    spaces.  Documents without words are not in the mix.  Equal rows share evenly
-    what is taken of them.
+    Texts stay whole: a document taken in part is in the mix if at least half its
+    words are taken.  Documents without words are not in the mix.  Equal rows share
+    evenly what is taken of them, so all of them are taken as often.
     """
     taken = mix(spark, docs, id, text, source, weight).groupBy(F.col(id).alias("__id"), F.col("text_key").alias("__key"), F.col("size").alias("__size"))
-    taken = taken.agg(F.floor(F.sum("taken") / F.count("*")).alias("__taken")).where("__taken > 0")
+    taken = taken.agg(F.floor(F.sum("taken") / F.count("*")).alias("__taken"))
+    taken = taken.withColumn("__copies", F.floor(F.try_divide("__taken", "__size") + 0.5)).where("__copies > 0")
     same = docs[id].eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text]) == F.col("__key"))
-    copies = F.sequence(F.lit(0).cast("long"), F.floor((F.col("__taken") - 1) / F.col("__size")))
-    repeated = docs.join(taken, same).withColumn("__copy", F.explode(copies))
-    left = F.least(F.col("__size"), F.col("__taken") - F.col("__copy") * F.col("__size")).cast("int")
-    content = F.when(left == F.col("__size"), F.col(text)).otherwise(F.array_join(F.slice(words(F.col(text)), F.lit(1), left), " "))
-    return repeated.withColumn(text, content).select(*docs.columns)
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies")))
+    return docs.join(taken, same).withColumn("__copy", copies).select(*docs.columns)

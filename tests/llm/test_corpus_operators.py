@@ -223,8 +223,8 @@ def test_mix_meets_targets(spark, docs, nothing):
     assert all(abs(taken - target) < 1 for target, taken in sums.items())
     out = mixing.mixed_documents(spark, many)
     assert out.columns == many.columns
-    words = out.select(F.sum(F.size(F.filter(F.split("text", " "), lambda w: w != "")))).first()[0]
-    assert words == mixed.taken.sum()
+    whole = {i: int(taken / size + 0.5) for i, taken, size in zip(mixed.doc_id, mixed.taken, mixed["size"], strict=True) if size}
+    assert Counter((row.doc_id, row.text) for row in out.collect()) == +Counter({(i, "w " * (i % 50)): n for i, n in whole.items()})
     assert mixing.mix(spark, docs).count() == docs.count() and mixing.mix(spark, nothing).count() == 0
 
 
