@@ -19,15 +19,23 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACES = re.compile("[^\\S\x1c-\x1f]+")
 
 
+# What a short word, its ids and their place in the table take besides their characters.
+_ENTRY_BYTES = 180
+
+
 class _Letters(dict):
-    """Maps a letter to the characters that the tokenizer's model has for it."""
+    """Maps a letter to the characters that the tokenizer's model has for it.
+
+    A character that the tokenizer doesn't join with a letter after it has None.
+    """
 
     def __init__(self, steps: PreTokenizer):
         super().__init__()
         self.steps = steps
 
     def __missing__(self, letter: str) -> str:
-        self[letter] = "".join(piece for piece, _ in self.steps.pre_tokenize_str(letter))
+        joined = len(self.steps.pre_tokenize_str(letter + "a")) == 1
+        self[letter] = "".join(piece for piece, _ in self.steps.pre_tokenize_str(letter)) if joined else None
         return self[letter]
 
 
@@ -36,12 +44,13 @@ class WordIds(dict):
 
     For a tokenizer that never joins characters across white space (as a BPE
     with word ends), a text's ids are its words' ids one after another.  Words
-    repeat, so most are looked up.  At ``limit`` entries the table starts anew,
-    which bounds its memory and changes no result.
+    repeat, so most are looked up.  Once its entries take about ``limit`` bytes the
+    table starts anew, which bounds its memory and changes no result.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, limit: int = 48 << 20):
         super().__init__()
+        self.held = 0
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.limit = limit
         # Only where all letters in a row are one lower-case token to the model.
@@ -52,27 +61,34 @@ class WordIds(dict):
     def _ids(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
+    def _letters_ids(self, word: str) -> list[int] | None:
+        """The ids of a word made of lower-case or caseless letters only."""
+        mapped = [self.letters[letter] for letter in word]
+        return None if None in mapped else [token.id for token in self.tokenizer.model.tokenize("".join(mapped))]
+
     def __missing__(self, word: str) -> bytes:
         core = _TAIL.sub("", word)
-        if core != word and core.isalpha():
+        plain = core.isalpha() and is_normalized("NFC", core) and not _CASES.search(core)
+        lower = core.lower() if plain else ""
+        if plain and core != word:
             ids = self[core] + self[word[len(core) :]]
-        elif self.letters is not None and word.isalpha() and is_normalized("NFC", word) and not _CASES.search(word):
-            if word.islower():
-                tokens = self.tokenizer.model.tokenize("".join([self.letters[letter] for letter in word]))
-                ids = pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-            else:
-                ids = self[word.lower()]
+        elif plain and self.letters is not None and lower != word:
+            ids = self[lower]
         else:
-            ids = self._ids(word)
-            ids = pack(f"<{len(ids)}I", *ids)
-        if len(self) < self.limit:
+            found = self._letters_ids(word) if plain and self.letters is not None else None
+            found = self._ids(word) if found is None else found
+            ids = pack(f"<{len(found)}I", *found)
+        size = _ENTRY_BYTES + 2 * len(word) + len(ids)
+        if self.held + size <= self.limit:
+            self.held += size
             self[word] = ids
         return ids
 
     def encode(self, text: str | None, end: int | None = None) -> bytes:
         """The ids of a whole text, and ``end`` after them; a null text has none."""
-        if len(self) >= self.limit:
+        if self.held + _ENTRY_BYTES * 64 > self.limit:
             self.clear()
+            self.held = 0
         text = text or ""
         words = _SPACES.split(text) if _SEPARATORS.search(text) else text.split()
         ids = b"".join([self[word] for word in words if word])

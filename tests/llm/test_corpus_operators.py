@@ -112,8 +112,11 @@ def test_near_duplicates_of_a_text_copied_often(spark):
 
 
 def test_word_ids_equal_whole_text_encoding(texts):
-    words = WordIds(tokenizer_path(), limit=50)
-    for text in texts:
+    words = WordIds(tokenizer_path(), limit=20_000)
+    rng = np.random.default_rng(4)
+    blocks = [(0x20, 0x250), (0x370, 0x600), (0xE00, 0xE80), (0x4E00, 0x4F00), (0xAC00, 0xAD00), (0xFB00, 0xFB50), (0x1F600, 0x1F650)]
+    mixed = ["".join(map(chr, rng.integers(*blocks[i % len(blocks)], 8))) + "".join(rng.choice(list("aİΣ.,'² "), 4)) for i in range(2000)]
+    for text in [*texts, *mixed, "İ.", "中文字 عربي שלום ไทย 한국어", " ".join(mixed)]:
         assert np.frombuffer(words.encode(text), "<u4").tolist() == words.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
