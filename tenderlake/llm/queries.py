@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm import html_text, language, licences, mixing, near_duplicates, nearest, packing, pseudonyms, quality, token_store
+from tenderlake.llm import (
+    html_text, language, lexical_search, licences, mixing, near_duplicates, nearest, packing, pseudonyms, quality, sharding, token_store,
+)
 from tenderlake.llm.tokens import tokenizer_path
 from tenderlake.session import scratch_path
 
@@ -81,3 +83,19 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents."""
     return licences.scan(_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best."""
+    return lexical_search.search(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=20)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Write all documents into shards and report where each lies, and would with one shard more."""
+    path = scratch_path(spark, "shards")
+    sharding.write_shards(_table(spark, data_dir, "documents").select("doc_id", "text"), path, shards)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return sharding.read_shards(spark, path).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"),
+    )
