@@ -18,44 +18,49 @@ A null text has no words.  Texts with equal or no ids count as texts of their ow
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
-from os.path import commonprefix
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.session import scratch_path
 
-WORD = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = {letter: letter + 32 for letter in range(ord("A"), ord("Z") + 1)}
+# Latin-1 bytes that belong to words, as themselves or in lower case; all others end one.
+_IN_WORDS = bytes(b if b >= 0xC0 or chr(b).isascii() and chr(b).isalpha() else 0x20 for b in range(256)).lower()
 LEAST_LENGTH, LEAST_COUNT = 5, 3
 BLOCK_WORDS = 50_000
-COUNTED_AT_ONCE = 200_000
+COUNTED_AT_ONCE = 400_000
 _LAST = "\U0010ffff"
 
 
+def latin_words(text: str | None) -> list[bytes]:
+    """All words of a text in order, in Latin-1; characters that it lacks are in no word."""
+    return (text or "").encode("latin-1", "replace").translate(_IN_WORDS).split()
+
+
 def count_words(docs: DataFrame, text: str = "text", least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT) -> DataFrame:
     """(word, n): all words of that length found that often, with their counts."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for batch in batches:
-            for content in batch["text"]:
-                counts.update(WORD.findall(content or ""))
+            for content in batch.column("text").to_pylist():
+                counts.update(latin_words(content))
                 if len(counts) >= COUNTED_AT_ONCE:
-                    yield frame(counts)
+                    yield rows(counts)
                     counts.clear()
-        yield frame(counts)
+        yield rows(counts)
 
-    def frame(counts: Counter) -> pd.DataFrame:
-        return pd.DataFrame([(word.translate(LOWER), n) for word, n in counts.items() if len(word) >= least_length], columns=["word", "n"])
+    def rows(counts: Counter) -> pa.RecordBatch:
+        words = [word for word in counts if len(word) >= least_length]
+        return pa.record_batch([pa.array([word.decode("latin-1") for word in words], pa.string()), pa.array([counts[word] for word in words], pa.int64())], names=["word", "n"])
 
-    counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long")
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
@@ -69,69 +74,88 @@ class SortedWords:
 
     Row d of the edit matrix holds the edits between the first d characters of a listed
     word and the first d - 1, d and d + 1 of the word asked for.  While both agree it is
-    (1, 0, 1), so that only its depth needs keeping.  At the first other character c it
-    becomes (1, 1, 1) if c is the next character but one of the word, else (1, 1, 2); a
-    cell of 1 leaves no edit for the rest, which so is known.
+    (1, 0, 1).  Any other character leaves no cell below 1 and so no edit for the rest.
+    All that a row needs to keep are the beginnings, one character longer, that the list
+    has there; words asked for in order share most rows with the one before.
     """
 
     def __init__(self, words: list[str]):
         self.words = words
-        self.places = {word: at for at, word in enumerate(words)}
-        self.shared = [0] + [len(commonprefix(pair)) for pair in pairwise(words)] + [-1]
-
-    def near(self, word: str) -> list[int]:
-        """Places of words that begin with the first half of ``word`` and are one edit away."""
-        words, places, shared, size, start = self.words, self.places, self.shared, len(word), half(word)
-        at, depth, found = bisect_left(words, word[:start]), start, []
-        if at == len(words) or not words[at].startswith(word[:start]):
-            return found
-        while depth >= start:
-            other = words[at]
-            end = min(len(other), size)
-            while depth < end and other[depth] == word[depth]:
-                depth += 1
-            if depth == len(other):
-                if size == depth + 1:
-                    found.append(at)
-                at += 1
-            else:
-                stem = other[: depth + 1]
-                place = places.get(stem + word[depth:])
-                if place is not None:
-                    found.append(place)
-                if depth < size:
-                    place = places.get(stem + word[depth + 1 :])
-                    if place is not None:
-                        found.append(place)
-                    if depth + 1 < size and other[depth] == word[depth + 1]:
-                        place = places.get(stem + word[depth + 2 :])
-                        if place is not None:
-                            found.append(place)
+        self.known = set(words)
+        self.shared = [0] + [_shared(a, b) for a, b in pairwise(words)] + [-1]
+        self.rows: dict[int, tuple[str, list[str]]] = {}
+
+    def longer(self, prefix: str) -> list[str]:
+        """The beginnings of listed words that have one character more than ``prefix``."""
+        depth = len(prefix)
+        known, stems = self.rows.get(depth, (None, []))
+        if known == prefix:
+            return stems
+        at, stems = bisect_left(self.words, prefix), []
+        if at < len(self.words) and self.words[at] == prefix:
+            at += 1
+        if at < len(self.words) and self.words[at].startswith(prefix):
+            while True:
+                stems.append(self.words[at][: depth + 1])
                 # Most stems have few words; a long stretch of them is left by bisection.
                 at += 1
                 last = at + 8
-                while shared[at] > depth:
+                while self.shared[at] > depth:
                     at += 1
                     if at == last:
-                        at = bisect_left(words, stem + _LAST, at)
+                        at = bisect_left(self.words, stems[-1] + _LAST, at)
                         break
-            depth = min(shared[at], depth)
+                if self.shared[at] < depth:
+                    break
+        self.rows[depth] = prefix, stems
+        return stems
+
+    def near(self, word: str) -> set[str]:
+        """Listed words that begin with the first half of ``word`` and are one edit away."""
+        found, known = set(), self.known
+        for depth in range(half(word), len(word) + 1):
+            prefix, rest, after = word[:depth], word[depth:], word[depth + 1 :]
+            if rest and prefix + after in known:
+                found.add(prefix + after)
+            stems = self.longer(prefix)
+            if not stems:
+                break
+            found.update([stem + rest for stem in stems if stem + rest in known])
+            if rest:
+                found.update([stem + after for stem in stems if stem + after in known])
+        found.discard(word)
         return found
 
 
-def _visited(word: str, side: int, lows: list[tuple[int, str]], highs: list[tuple[int, str]]) -> Iterator[int]:
-    """Blocks, given by their first and last words, that may hold near words.
+def _shared(a: str, b: str) -> int:
+    """How many characters two words have in common at the beginning."""
+    depth = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        depth += 1
+    return depth
 
-    Where all words of a block share more than the first half, that part must be near
-    to a beginning of the word as well.
-    """
-    prefix = word[: half(word)]
-    for block in range(bisect_left(highs, (side, prefix)), bisect_right(lows, (side, prefix + _LAST))):
-        stem = commonprefix([lows[block][1], highs[block][1]]) if lows[block][0] == highs[block][0] else ""
-        depth = len(commonprefix([stem, word]))
-        rests = (word[depth:], word[depth + 1 :], word[depth + 2 :])
-        if depth == len(stem) or any((stem[: depth + 1] + rest).startswith(stem) for rest in rests):
-            yield block
+
+class Blocks:
+    """Where each block of a sorted table begins and ends, as (side, word)."""
+
+    def __init__(self, lows: list[tuple[int, str]], highs: list[tuple[int, str]]):
+        self.lows, self.highs = lows, highs
+        self.stems = [low[1][: _shared(low[1], high[1])] if low[0] == high[0] else "" for low, high in zip(lows, highs)]
+
+    def visited(self, word: str, side: int) -> Iterator[int]:
+        """Blocks that may hold near words.
+
+        What all words of a block begin with must be near to a beginning of the word.
+        """
+        prefix = word[: half(word)]
+        for block in range(bisect_left(self.highs, (side, prefix)), bisect_right(self.lows, (side, prefix + _LAST))):
+            stem = self.stems[block]
+            depth = _shared(stem, word)
+            rests = (word[depth:], word[depth + 1 :], word[depth + 2 :])
+            if depth == len(stem) or any((stem[: depth + 1] + rest).startswith(stem) for rest in rests):
+                yield block
 
 
 def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
@@ -140,22 +164,22 @@ def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
     path = scratch_path(spark, "sorted-words")
     words.write.parquet(f"{path}/words")
     words = spark.read.parquet(f"{path}/words")
-    blocks = -(-2 * words.count() // BLOCK_WORDS) or 1
+    n_blocks = -(-2 * words.count() // BLOCK_WORDS) or 1
     both = words.select(F.lit(0).alias("side"), F.col("word").alias("form"), "n")
     both = both.union(words.select(F.lit(1), F.reverse("word"), "n"))
-    both.repartitionByRange(blocks, "side", "form").withColumn("part", F.spark_partition_id()).write.parquet(f"{path}/sorted")
+    both.repartitionByRange(n_blocks, "side", "form").withColumn("part", F.spark_partition_id()).write.parquet(f"{path}/sorted")
     own = spark.read.parquet(f"{path}/sorted")
     # One row per BLOCK_WORDS words.
     edge = F.struct("side", "form")
     edges = own.groupBy("part").agg(F.min(edge).alias("low"), F.max(edge).alias("high")).orderBy("low").collect()
-    lows, highs, parts = [tuple(e.low) for e in edges], [tuple(e.high) for e in edges], [e.part for e in edges]
+    blocks, parts = Blocks([tuple(e.low) for e in edges], [tuple(e.high) for e in edges]), [e.part for e in edges]
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
                 (side, form, n, parts[block], True)
                 for side, form, n, part in batch.itertuples(index=False)
-                for block in _visited(form, side, lows, highs)
+                for block in blocks.visited(form, side)
                 if parts[block] != part
             ]
             yield pd.DataFrame(rows, columns=["side", "form", "n", "part", "visits"])
@@ -188,22 +212,22 @@ def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
 _NEAR = ["word", "n", "n_near", "near_n", "near"]
 
 
-def _compared(held: list[tuple[int, str, int]], lists: dict[int, tuple[SortedWords, list[int]]]) -> Iterator[tuple]:
+def _compared(held: list[tuple[int, str, int]], lists: dict[int, tuple[SortedWords, dict[str, int]]]) -> Iterator[tuple]:
     """Sort a block's own words into ``lists``, one per side, and find the near words of each."""
     for side in sorted({row[0] for row in held}):
         own = [row for row in held if row[0] == side]
-        lists[side] = SortedWords([form for _, form, _ in own]), [n for _, _, n in own]
+        lists[side] = SortedWords([form for _, form, _ in own]), {form: n for _, form, n in own}
     for side, form, n in held:
         yield from _found(side, form, n, lists)
 
 
-def _found(side: int, form: str, n: int | None, lists: dict[int, tuple[SortedWords, list[int]]]) -> Iterator[tuple]:
+def _found(side: int, form: str, n: int | None, lists: dict[int, tuple[SortedWords, dict[str, int]]]) -> Iterator[tuple]:
     """One row with a word's near words in this block; none for a visitor without any."""
     if side not in lists:
         return
     words, counts = lists[side]
     word = form[::-1] if side else form
-    near = [(-counts[at], words.words[at][::-1] if side else words.words[at]) for at in words.near(form)]
+    near = [(-counts[other], other[::-1] if side else other) for other in words.near(form)]
     if side:
         # Pairs that share the first half too were found in the list of words as they are.
         near = [pair for pair in near if pair[1][: half(word)] != word[: half(word)]]
