@@ -78,8 +78,8 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     columns = StructType.fromJson(json.loads(spark.read.text(f"{path}/_columns").first()[0]))
     rows = spark.read.schema(columns).parquet(path)
     placed = rows.withColumn("_file", F.col("_metadata.file_name")).withColumn("slot", F.col("_metadata.row_index"))
-    # One row per file.
+    # One row per file, of which the writer made shards * files at most.
     before = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     sizes = placed.groupBy("shard", "_file").agg(F.count("slot").alias("_rows"))
     firsts = sizes.select("shard", "_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first"))
-    return placed.join(firsts, ["shard", "_file"]).withColumn("slot", F.col("slot") + F.col("_first")).select(*[c for c in rows.columns if c != "slot"], "slot")
+    return placed.join(F.broadcast(firsts), ["shard", "_file"]).withColumn("slot", F.col("slot") + F.col("_first")).select(*[c for c in rows.columns if c != "slot"], "slot")

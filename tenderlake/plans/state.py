@@ -30,6 +30,9 @@ from .common import DEFAULT_AS_OF, DEFAULT_BACKFILL_END, DEFAULT_BACKFILL_START,
 
 log = logging.getLogger(__name__)
 
+# Changes are merged into a whole version once they hold this share of its notices.
+FOLD_SHARE = 0.25
+
 
 def _ts(value) -> Column:
     return F.lit(value).cast("timestamp")
@@ -52,15 +55,6 @@ def restrict_to_ids(df: DataFrame, ids: DataFrame, key: list[str] | str = "notic
     return df.join(ids.select(*keys), keys, "left_semi")
 
 
-def seed_state(spark: SparkSession, data_dir: str, state_root: str) -> tuple[DataFrame, DataFrame]:
-    """The last committed snapshot under ``state_root``, else the stored state
-    of the data folder (empty tables when absent)."""
-    notices, parties, version = store.read_snapshot(spark, state_root)
-    if version is not None:
-        return notices, parties
-    return load_tables(spark, data_dir)
-
-
 def load_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Stored notices and parties with the fixed schemas; absent tables are empty."""
 
@@ -163,46 +157,69 @@ def typed_party_values(spark: SparkSession, data_dir: str) -> DataFrame:
 # Batch runs that write state
 
 
-def _commit_batch(
-    notices: DataFrame, parties: DataFrame, changelog: DataFrame, root: str, run_date: dt.date, batch_id: str
-) -> None:
-    """Write one batch: changelog partition first (idempotent by batch id),
-    then the snapshot whose marker commits the batch."""
-    store.append_changelog(changelog, root, run_date, batch_id)
-    store.write_snapshot(notices, parties, root, batch_id=batch_id)
+def seed_root(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Commit the stored state of the data folder if the root has none yet."""
+    if store.latest_version(spark, root) is None:
+        store.write_snapshot(*load_tables(spark, data_dir), root, batch_id="seed")
+
+
+def publication_dates(s: Sources, ids: DataFrame, root: str, name: str) -> DataFrame:
+    """(notice_id, publication_date) of the search hits of some notices, written once
+    since several of a batch's tables read it."""
+    return materialize(restrict_to_ids(s.landed_hits.select("notice_id", "publication_date"), ids), root, f"hits-{name}")
 
 
-def apply_landed(
+def within(df: DataFrame, ids: DataFrame, bounds: tuple[str, str] | None) -> DataFrame:
+    """Rows of the given notices; the ids' bounds let Parquet files sorted by id skip the rest."""
+    return restrict_to_ids(df if bounds is None else df.where(F.col("notice_id").between(*bounds)), ids)
+
+
+def commit_copies(
     spark: SparkSession,
-    data_dir: str,
     root: str,
-    raw: DataFrame,
-    run_ts,
+    copies: DataFrame,
+    hits: DataFrame,
+    ts: Column,
     source: str,
     batch_id: str,
-    ts: Column | None = None,
-    notices: DataFrame | None = None,
-    parties: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply landed copies (recheck mode): well-formed copies in arrival order,
-    malformed ones quarantined and skipped, known ids not dropped.  A copy that a
-    committed snapshot has applied already changes only ``last_seen``."""
-    s = Sources(spark, data_dir)
-    if notices is None:
-        notices, parties = seed_state(spark, data_dir, root)
+    run_date: dt.date | None,
+    from_nothing: bool = False,
+    bounds: tuple[str, str] | None = None,
+) -> None:
+    """Apply well-formed copies (recheck mode) in arrival order and commit what they change.
+
+    Only the touched notices' rows are read from state and written.  A copy that a
+    committed version has applied already changes only ``last_seen``.  ``from_nothing``
+    forgets the state and all applied copies, and commits a whole version.
+    """
+    keys = ["notice_id", "arrival_seq"]
+    nobody = spark.createDataFrame([], PARTIES_SCHEMA)
+    if from_nothing:
+        notices = spark.createDataFrame([], NOTICES_SCHEMA)
+        classes = cdc.classify_changes(copies, notices)
+    else:
+        notices = within(store.read_snapshot(spark, root)[0], copies, bounds)
+        applied = within(store.read_applied(spark, root), copies, bounds).distinct().withColumn("_applied", F.lit(True))
+        classes = cdc.classify_changes(copies, notices).join(applied, keys, "left")
+        classes = classes.withColumn("change_type", F.when(F.col("_applied"), "unchanged").otherwise(F.col("change_type"))).drop("_applied")
+    classes = materialize(classes, root, f"classified-{batch_id}")
+    new_notices, parties, events = cdc.apply_copies(notices, nobody, copies, hits, ts, source, classification=classes)
+    log = {"events": cdc.changelog_table(events), "run_date": run_date, "applied": classes}
+    if from_nothing:
+        store.write_snapshot(new_notices, parties, root, batch_id, **log)
+    else:
+        changed = classes.where("change_type <> 'unchanged'")
+        store.write_changes(new_notices, parties, changed, root, batch_id, **log)
+
+
+def shred_once(raw: DataFrame, root: str, batch_id: str) -> DataFrame:
+    """Parse landed copies into a written table; malformed ones are quarantined and left out."""
     copies = materialize(_distinct_shredded(raw), root, f"copies-{batch_id}")
     store.quarantine(
         copies.where(~F.col("well_formed")).select("notice_id", "arrival_seq", F.col("rejected_content").alias("content")),
         root, batch_id,
     )
-    good = copies.where("well_formed")
-    keys = ["notice_id", "arrival_seq"]
-    applied = store.read_applied(spark, root).withColumn("_applied", F.lit(True))
-    cls = cdc.classify_changes(good, notices).join(applied, keys, "left")
-    cls = cls.withColumn("change_type", F.when(F.col("_applied"), "unchanged").otherwise(F.col("change_type"))).drop("_applied")
-    cls = materialize(cls, root, f"classified-{batch_id}")
-    store.record_applied(cls, root)
-    return cdc.apply_copies(notices, parties, good, s.landed_hits, ts if ts is not None else _ts(run_ts), source, classification=cls)
+    return copies.where("well_formed").drop("rejected_content")
 
 
 def apply_landed_batch(
@@ -217,10 +234,13 @@ def apply_landed_batch(
     """Apply every landed copy with ingest_date in [from_date, to_date]."""
     root = state_root or scratch_path(spark, "apply")
     s = Sources(spark, data_dir)
+    seed_root(spark, data_dir, root)
     raw = s.raw.where(F.col("ingest_date").between(F.lit(from_date), F.lit(to_date)))
     batch_id = store.next_batch_id(spark, root, f"ingest-{from_date}-{to_date}")
-    notices, parties, changelog = apply_landed(spark, data_dir, root, raw, run_ts, source, batch_id)
-    _commit_batch(notices, parties, cdc.changelog_table(changelog), root, run_ts.date(), batch_id)
+    copies = shred_once(raw, root, batch_id)
+    hits = publication_dates(s, copies, root, batch_id)
+    commit_copies(spark, root, copies, hits, _ts(run_ts), source, batch_id, run_ts.date())
+    store.fold_snapshot(spark, root, least_share=FOLD_SHARE)
     return store.read_snapshot(spark, root)[0]
 
 
@@ -245,11 +265,7 @@ def append_changelog(
     """Append one ingest day's change events under the run date and read the
     whole changelog back."""
     root = scratch_path(spark, "changelog")
-    s = Sources(spark, data_dir)
-    raw = s.raw.where(F.col("ingest_date") == F.lit(ingest_day))
-    batch_id = f"ingest-{ingest_day}"
-    _, _, changelog = apply_landed(spark, data_dir, root, raw, run_ts, "recheck", batch_id)
-    store.append_changelog(cdc.changelog_table(changelog), root, run_ts.date(), batch_id)
+    apply_landed_batch(spark, data_dir, ingest_day, ingest_day, run_ts, "recheck", root)
     return store.read_changelog(spark, root).drop("batch_id")
 
 
@@ -279,25 +295,18 @@ def raw_payload_compaction(spark: SparkSession, data_dir: str, target_file_bytes
 
 
 def rebuild_state(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
-    """Replay the whole archive from empty state, each copy at its landed_at."""
+    """Replay the whole archive from empty state, each copy at its landed_at.
+
+    State and applied copies that the root already holds are not looked at; the result
+    is a new whole version.  The changelog keeps the events of every rebuild, each under
+    a batch id of its own.
+    """
     root = state_root or scratch_path(spark, "rebuild")
     s = Sources(spark, data_dir)
-    empty_n = spark.createDataFrame([], NOTICES_SCHEMA)
-    empty_p = spark.createDataFrame([], PARTIES_SCHEMA)
-    notices, parties, changelog = apply_landed(
-        spark, data_dir, root, s.raw, None, "rebuild", "rebuild", ts=F.col("landed_at"), notices=empty_n, parties=empty_p
-    )
-    changelog = materialize(changelog, root, "changelog-rebuild")
-    (
-        changelog.withColumn("run_date", F.to_date(F.substring("detected_at", 1, 10)))
-        .withColumn("batch_id", F.lit("rebuild"))
-        .select(*cdc.changelog_table(changelog).columns, "run_date", "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", "batch_id")
-        .parquet(f"{root}/changelog")
-    )
-    store.write_snapshot(notices, parties, root, batch_id="rebuild")
+    batch_id = store.next_batch_id(spark, root, "rebuild")
+    copies = shred_once(s.raw, root, batch_id)
+    hits = publication_dates(s, copies, root, batch_id)
+    commit_copies(spark, root, copies, hits, F.col("landed_at"), "rebuild", batch_id, None, from_nothing=True)
     return store.read_snapshot(spark, root)[0]
 
 
@@ -334,15 +343,12 @@ def _ingest_new(
     run_ts,
     source: str,
     batch_id: str,
-    notices: DataFrame,
-    parties: DataFrame,
 ) -> dict:
     """Ingest the latest landed copy of each id in ``todo_ids`` (unknown ids)."""
-    s = Sources(spark, data_dir)
     copies = _shred_latest(todo_ids, raw, root, batch_id)
-    good = copies.where("well_formed")
-    new_n, new_p, changelog = cdc.apply_copies(notices, parties, good, s.landed_hits, _ts(run_ts), source)
-    _commit_batch(new_n, new_p, cdc.changelog_table(changelog), root, run_ts.date(), batch_id)
+    good = copies.where("well_formed").drop("rejected_content")
+    hits = publication_dates(Sources(spark, data_dir), good, root, batch_id)
+    commit_copies(spark, root, good, hits, _ts(run_ts), source, batch_id, run_ts.date())
     counts = copies.agg(
         F.count_if(F.col("well_formed")).alias("ingested"), F.count_if(~F.col("well_formed")).alias("rejected")
     ).first()
@@ -363,12 +369,13 @@ def daily_increment(
     """Ingest notices issued yesterday or today that state does not know."""
     root = state_root or scratch_path(spark, "daily")
     s = Sources(spark, data_dir)
-    notices, parties = seed_state(spark, data_dir, root)
+    seed_root(spark, data_dir, root)
+    notices = store.read_snapshot(spark, root)[0]
     hits = filter_issue_date(s.landed_hits, as_of - dt.timedelta(days=1), as_of)
     todo = materialize(hits.join(notices.select("notice_id"), "notice_id", "left_anti").select("notice_id"), root, "todo-daily")
     raw = s.raw.where(F.col("ingest_date") <= F.lit(as_of))
     batch_id = store.next_batch_id(spark, root, f"daily-{as_of}")
-    result = _ingest_new(spark, data_dir, root, todo, raw, run_ts, "daily", batch_id, notices, parties)
+    result = _ingest_new(spark, data_dir, root, todo, raw, run_ts, "daily", batch_id)
     found = hits.count()
     new = todo.count()
     landed = restrict_to_ids(raw.select("notice_id"), todo).distinct().count()
@@ -377,6 +384,7 @@ def daily_increment(
         "found long, known long, new long, ingested long, missing long, rejected long",
     )
     _write_report(spark, root, batch_id, report)
+    store.fold_snapshot(spark, root, least_share=FOLD_SHARE)
     return store.read_snapshot(spark, root)[0]
 
 
@@ -457,10 +465,8 @@ def backfill(
     """
     root = state_root or scratch_path(spark, "backfill")
     s = Sources(spark, data_dir)
-    notices, parties = seed_state(spark, data_dir, root)
-    if store.latest_version(spark, root) is None:
-        store.write_snapshot(notices, parties, root, batch_id="seed")
-        notices, parties, _ = store.read_snapshot(spark, root)
+    seed_root(spark, data_dir, root)
+    notices = store.read_snapshot(spark, root)[0]
     name = f"backfill-{start}-{end}"
     work = scratch_path(spark, "backfill-work")
     hits = filter_issue_date(s.landed_hits, start, end) if start <= end else s.landed_hits.where(F.lit(False))
@@ -482,8 +488,8 @@ def backfill(
             classification=batch.select("notice_id", "arrival_seq", F.lit("new").alias("change_type")),
         )
         batch_id = store.next_batch_id(spark, root, name)
-        store.append_changelog(cdc.changelog_table(added[2]), root, run_ts.date(), batch_id)
-        store.write_snapshot(added[0], added[1], root, batch_id, adds=True)
+        events = cdc.changelog_table(added[2])
+        store.write_changes(added[0], added[1], added[0], root, batch_id, events=events, run_date=run_ts.date(), applied=batch)
     if stop_after is None or stop_after >= n_batches:
         store.fold_snapshot(spark, root)
     return store.read_snapshot(spark, root)[0]
@@ -512,7 +518,8 @@ def resume_backfill(
 ) -> DataFrame:
     """Restart a stopped backfill from the high-water mark minus 14 days."""
     root = state_root or scratch_path(spark, "resume")
-    notices, _ = seed_state(spark, data_dir, root)
+    seed_root(spark, data_dir, root)
+    notices = store.read_snapshot(spark, root)[0]
     effective = resume_start(notices, start)
     log.warning("resume_backfill: effective start %s (requested %s)", effective, start)
     return backfill(spark, data_dir, effective, end, run_ts, root, batch_size)

@@ -38,6 +38,53 @@ def test_restarted_backfill_equals_one_run(spark, odd, tmp_path):
     assert key(parts) == key(whole)
 
 
+def test_second_rebuild_gives_the_same_state(spark, odd, scratch_dir):
+    first = state.rebuild_state(spark, odd, state_root=scratch_dir).collect()
+    events = _events(spark, scratch_dir)
+    assert sorted(state.rebuild_state(spark, odd, state_root=scratch_dir).collect()) == sorted(first) and first
+    assert _events(spark, scratch_dir) == sorted(events * 2)
+    # A later replay of landed copies finds them all applied.
+    again = state.apply_landed_batch(spark, odd, state_root=scratch_dir).drop("last_seen").collect()
+    assert sorted(again) == sorted(spark.createDataFrame(first).drop("last_seen").collect())
+
+
+def test_batch_stopped_before_its_commit_leaves_nothing(spark, odd, scratch_dir, monkeypatch):
+    """The attempt writes all its tables but the marker; the next one runs a day later."""
+    days = dt.date(2026, 5, 1), dt.date(2026, 5, 31)
+    state.seed_root(spark, odd, scratch_dir)
+    before = sorted(store.read_snapshot(spark, scratch_dir)[0].collect())
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "_commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            state.apply_landed_batch(spark, odd, *days, state_root=scratch_dir)
+    assert _events(spark, scratch_dir) == []
+    assert sorted(store.read_snapshot(spark, scratch_dir)[0].collect()) == before
+    later = dt.datetime(2026, 7, 2, tzinfo=dt.timezone.utc)
+    state.apply_landed_batch(spark, odd, *days, run_ts=later, state_root=scratch_dir)
+    events = store.read_changelog(spark, scratch_dir)
+    assert {row.run_date for row in events.select("run_date").distinct().collect()} == {later.date()}
+    whole = f"{scratch_dir}-whole"
+    state.apply_landed_batch(spark, odd, *days, state_root=whole)
+    assert _events(spark, scratch_dir) == _events(spark, whole) != []
+
+
+def test_changes_equal_the_whole_merge(spark, odd, scratch_dir):
+    """Read through several versions of changes, and again once they are folded."""
+    state.seed_root(spark, odd, scratch_dir)
+    for start, end in [(1, 4), (5, 6), (7, 12)]:
+        first, last = dt.date(2026, start, 1), dt.date(2026, end, 28)
+        state.apply_landed_batch(spark, odd, first, last + dt.timedelta(days=3 if end < 12 else 400), state_root=scratch_dir)
+    notices, parties, version = store.read_snapshot(spark, scratch_dir)
+    merged = sorted(notices.drop("first_seen", "last_seen").collect())
+    held = sorted(map(str, parties.collect()))
+    assert merged == sorted(state.upsert_notices(spark, odd).drop("first_seen", "last_seen").collect())
+    assert held == sorted(map(str, state.replace_parties(spark, odd).collect()))
+    store.fold_snapshot(spark, scratch_dir)
+    notices, parties, folded = store.read_snapshot(spark, scratch_dir)
+    assert folded >= version and sorted(notices.drop("first_seen", "last_seen").collect()) == merged
+    assert sorted(map(str, parties.collect())) == held
+
+
 def test_cluster_session_needs_a_shared_folder():
     class Context:
         master = "spark://host:7077"

@@ -94,7 +94,7 @@ def test_snapshot_round_trip(spark, scratch_dir, odd):
     store.write_snapshot(spark.createDataFrame([], NOTICES_SCHEMA), spark.createDataFrame([], PARTIES_SCHEMA), root, "b2")
     n2, p2, v2 = store.read_snapshot(spark, root)
     assert (v2, n2.count(), p2.count()) == (2, 0, 0)
-    assert store.committed_batch_ids(spark, root) == {"b1", "b2"}
+    assert [store.is_committed(spark, root, b) for b in ("b1", "b2", "b3")] == [True, True, False]
 
 
 def test_changelog_append_is_idempotent(spark, scratch_dir):
