@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import content_hash
+from ..functions.orgnr import normalize_orgnr
 from ..operators import search as ops
 from ..session import scratch_path
 from ..sources import search as src_search
@@ -56,6 +57,17 @@ def latest_landed(raw: DataFrame) -> DataFrame:
     )
 
 
+def hit_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All buyers and lot winners that search hits name, and whether the notice also has a
+    well-formed payload; the others' parties are known from here only."""
+    s = Sources(spark, data_dir)
+    parsed = s.current_of("root_type").select("notice_id", F.lit(True).alias("_parsed"))
+    named = src_search.named_parties(s.pages).withColumn("orgnr", normalize_orgnr(F.col("organizationId")))
+    return named.join(parsed, "notice_id", "left").select(
+        "notice_id", "role", "lot_pos", "pos", "lot_heading", "orgnr", "name", F.col("_parsed").isNotNull().alias("has_payload")
+    )
+
+
 def attach_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed hit with its latest landed copy, flagged when it has none."""
     s = Sources(spark, data_dir)

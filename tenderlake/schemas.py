@@ -97,6 +97,10 @@ _HIT_DDL = (
 )
 SEARCH_BODY_DDL = f"numHitsTotal BIGINT, numHitsAccessible BIGINT, hits ARRAY<STRUCT<{_HIT_DDL}>>"
 
+# The organisations that a hit names: its buyers and the winners of its lots.
+_NAMED = "ARRAY<STRUCT<organizationId: STRING, name: STRING>>"
+HIT_PARTIES_DDL = f"hits ARRAY<STRUCT<id: STRING, buyer: {_NAMED}, lots: ARRAY<STRUCT<heading: STRING, winner: {_NAMED}>>>>"
+
 
 def _s(name: str) -> str:
     """An element that may repeat: always declared as an array of text."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import SEARCH_BODY_DDL
+from ..schemas import HIT_PARTIES_DDL, SEARCH_BODY_DDL
 
 JSON_OPTIONS = {"allowUnquotedControlChars": "true", "mode": "PERMISSIVE"}
 
@@ -106,3 +106,23 @@ def land_search_hits(pages: DataFrame) -> DataFrame:
     """One deduplicated, typed row per distinct hit id (first occurrence wins).
     ``deadline`` is kept as an extra trailing column for sorting."""
     return first_occurrence(hit_rows(pages)).select(*LANDED_HIT_COLUMNS, "deadline")
+
+
+def named_parties(pages: DataFrame) -> DataFrame:
+    """Every buyer and lot winner that search hits name, from each id's first occurrence.
+
+    Positions are those in the hit's own arrays, from 0; null elements give no row.
+    """
+    hits = pages.select("fetched_at", "fetch_id", F.posexplode(F.from_json("body", HIT_PARTIES_DDL, JSON_OPTIONS)["hits"]).alias("pos", "h"))
+    first = first_occurrence(hits.select(F.col("h.id").alias("notice_id"), "fetched_at", "fetch_id", "pos", "h.buyer", "h.lots"))
+    columns = ["notice_id", "role", "lot_pos", "pos", "lot_heading", "party"]
+    nothing = F.lit(None)
+    buyers = first.select("notice_id", F.posexplode("buyer").alias("pos", "party")).select(
+        "notice_id", F.lit("buyer").alias("role"), nothing.cast("int").alias("lot_pos"), "pos", nothing.cast("string").alias("lot_heading"), "party"
+    )
+    lots = first.select("notice_id", F.posexplode("lots").alias("lot_pos", "lot"))
+    winners = lots.select(
+        "notice_id", F.lit("winner").alias("role"), "lot_pos", F.col("lot.heading").alias("lot_heading"), F.posexplode("lot.winner").alias("pos", "party")
+    )
+    named = buyers.unionByName(winners.select(*columns)).where(F.col("party").isNotNull())
+    return named.select(*columns[:-1], "party.organizationId", "party.name")
