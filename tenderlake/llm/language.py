@@ -23,7 +23,9 @@ from sentencepiece import SentencePieceProcessor
 
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 500
-LONGEST_PIECE = 8
+# Runs scored at once, and words whose scores a worker keeps at a time.
+BATCH = 4_000
+KNOWN_WORDS = 250_000
 LONGEST_RUN = 32
 STEPS = 4
 LEAST = 1e-7
@@ -40,6 +42,7 @@ class PieceModel:
 
     def __init__(self, pieces: list[str], languages: list[str]):
         self.languages = languages
+        self.longest = max(map(len, pieces), default=1)
         self.hashes = np.unique(np.array([reduce(lambda h, code: (h * _BASE + int(code)) % 2**64, _codes(piece), 0) for piece in pieces], dtype=np.uint64))
         # The last row is any single letter that is no piece.
         self.probability = np.full((len(self.hashes) + 1, len(languages)), 1 / (len(self.hashes) + 1))
@@ -49,16 +52,16 @@ class PieceModel:
         """Start from the letter pieces of a sentencepiece vocabulary."""
         vocabulary = SentencePieceProcessor(model_file=path)
         pieces = {vocabulary.id_to_piece(i).lower() for i in range(vocabulary.get_piece_size())}
-        return cls(sorted(p for p in pieces if len(p) <= LONGEST_PIECE and _LETTERS.fullmatch(p.removeprefix("▁") or "a")), languages)
+        return cls(sorted(p for p in pieces if _LETTERS.fullmatch(p.removeprefix("▁") or "a")), languages)
 
     def _pieces(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each place and piece length the piece that ends there, or -1."""
         lengths = np.array([len(run) for run in runs])
         codes = np.zeros((len(runs), int(lengths.max())), dtype=np.uint64)
         codes[np.arange(codes.shape[1]) < lengths[:, None]] = _codes("".join(runs))
-        found = np.full((LONGEST_PIECE, *codes.shape), -1, dtype=np.int32)
+        found = np.full((self.longest, *codes.shape), -1, dtype=np.int32)
         hashes = np.zeros_like(codes)
-        for m in range(min(LONGEST_PIECE, codes.shape[1])):
+        for m in range(min(self.longest, codes.shape[1])):
             hashes = hashes[:, : codes.shape[1] - m] * np.uint64(_BASE) + codes[:, m:]
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             found[m, :, m:] = np.where(self.hashes[at] == hashes, at, -1)
@@ -71,7 +74,7 @@ class PieceModel:
         total = np.zeros((width + 1, n, probability.shape[1]))
         total[0] = 1
         for t in range(width):
-            for m in range(min(LONGEST_PIECE, t + 1)):
+            for m in range(min(self.longest, t + 1)):
                 rows = np.flatnonzero(found[m, :, t] >= 0)
                 total[t + 1, rows] += total[t - m, rows] * probability[found[m, rows, t]]
         return total
@@ -81,14 +84,14 @@ class PieceModel:
         own = self.probability[:, [language]]
         for _ in range(STEPS):
             expected = np.zeros(len(own))
-            for start in range(0, len(runs), 20_000):
-                part = runs[start : start + 20_000]
+            for start in range(0, len(runs), BATCH):
+                part = runs[start : start + BATCH]
                 found, lengths = self._pieces(part)
                 ahead = self._forward(found, own)[:, :, 0]
                 after = np.zeros_like(ahead)
                 after[lengths, np.arange(len(part))] = counts[start : start + len(part)] / ahead[lengths, np.arange(len(part))]
                 for t in range(found.shape[2] - 1, -1, -1):
-                    for m in range(min(LONGEST_PIECE, t + 1)):
+                    for m in range(min(self.longest, t + 1)):
                         rows = np.flatnonzero(found[m, :, t] >= 0)
                         pieces = found[m, rows, t]
                         use = after[t + 1, rows] * own[pieces, 0]
@@ -106,8 +109,8 @@ class PieceModel:
                 owner.append(i)
         out = np.zeros((len(words), len(self.languages)))
         order = np.argsort([len(run) for run in runs])
-        for start in range(0, len(runs), 20_000):
-            part = order[start : start + 20_000]
+        for start in range(0, len(runs), BATCH):
+            part = order[start : start + BATCH]
             found, lengths = self._pieces([runs[i] for i in part])
             total = self._forward(found, self.probability)
             np.add.at(out, np.array(owner)[part], np.log(total[lengths, np.arange(len(part))]))
@@ -116,7 +119,11 @@ class PieceModel:
 
 def letter_runs(word: str) -> list[str]:
     """Runs of letters in lower case, each marked as a word's start."""
-    return ["▁" + run[i : i + LONGEST_RUN] for run in _LETTERS.findall(word.lower()) for i in range(0, len(run), LONGEST_RUN)]
+    runs = _LETTERS.findall(word.lower())
+    if not all(map(str.isalpha, runs)):
+        # Signs such as a superscript two or a half are numbers, not letters.
+        runs = "".join(c if c.isalpha() else " " for c in word.lower()).split()
+    return ["▁" + run[i : i + LONGEST_RUN] for run in runs for i in range(0, len(run), LONGEST_RUN)]
 
 
 def train(labelled: DataFrame, vocabulary: str, text: str = "text", lang: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> PieceModel | None:
@@ -142,7 +149,7 @@ def train(labelled: DataFrame, vocabulary: str, text: str = "text", lang: str =
     return model
 
 
-def identify(docs: DataFrame, model: PieceModel | None, text: str = "text", known_words: int = 1_000_000) -> DataFrame:
+def identify(docs: DataFrame, model: PieceModel | None, text: str = "text", known_words: int = KNOWN_WORDS) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score`` to every row.
 
     Workers remember the scores of up to ``known_words`` words at a time.

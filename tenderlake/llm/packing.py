@@ -87,13 +87,14 @@ class _Lane:
             yield from self.close(pieces)
 
 
-def _frames(rows: Iterator[tuple], size: int = 20_000) -> Iterator[pd.DataFrame]:
-    batch = []
+def _frames(rows: Iterator[tuple], size: int = 20_000, ids_bytes: int = 16 << 20) -> Iterator[pd.DataFrame]:
+    batch, held = [], 0
     for row in rows:
         batch.append(row)
-        if len(batch) == size:
+        held += len(row[3])
+        if len(batch) == size or held >= ids_bytes:
             yield _frame(batch)
-            batch = []
+            batch, held = [], 0
     yield _frame(batch)
 
 

@@ -198,7 +198,7 @@ def test_language_of_held_out_texts(spark, nothing):
     vocabulary = tokenizer_path("piece_bpe_32k.model")
     rows = [(i, prose(i, 60, "aeiouy" if i % 2 else "bcdfgh"), "vowels" if i % 2 else "consonants") for i in range(60)]
     model = language.train(spark.createDataFrame(rows[:40], "doc_id long, text string, lang string"), vocabulary)
-    held = spark.createDataFrame([*rows[40:], (90, None, None), (91, "12 3!", None), (92, "AEIOU" * 50, None)], "doc_id long, text string, lang string")
+    held = spark.createDataFrame([*rows[40:], (90, None, None), (91, "12 3! ² ½", None), (92, "AEIOU" * 50, None)], "doc_id long, text string, lang string")
     found = {row.doc_id: row for row in language.identify(held, model).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in rows[40:])
     assert found[90].lang_pred == found[91].lang_pred == "und" and found[92].lang_pred == "vowels"
