@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_of
-from ..session import scratch_path
 from .ranking import global_rank
 
 SORT_ORDERS = ("publication_date_desc", "publication_date_asc", "deadline", "relevance", "amount_asc", "amount_desc")
@@ -231,54 +230,49 @@ def chunk_windows(spark, start: dt.date, end: dt.date, days: int = 14) -> DataFr
     )
 
 
+def halvings(days: int) -> list[tuple[int, int, int | None, int | None]]:
+    """All windows that halving one of so many days can give, each as the places of its
+    first and last day and those of the window that it halves (None for the first)."""
+    found = [(0, days - 1, None, None)]
+    for low, high, *_ in found:
+        if low < high:
+            middle = low + (high - low) // 2
+            found += [(low, middle, low, high), (middle + 1, high, low, high)]
+    return found
+
+
 def plan_search_windows(
     landed: DataFrame, start: dt.date, end: dt.date, cap: int = 1000, days: int = 14
 ) -> DataFrame:
     """Split [start, end] into windows of at most ``cap`` hits by repeated halving,
     as the recursive search does.  A one-day window over cap is flagged.
 
-    Hits are first counted per issue day (one row per day, bounded by the
-    range), so each halving round only touches day counts.
+    Which windows halving can give follows from the number of days alone.  Hits are
+    counted once per day; of all these windows the ones stay that need no further
+    halving while the window above does.
     """
     spark = landed.sparkSession
-    day = day_of(F.col("issue_date"))
-    per_day = (
-        landed.where((day >= F.lit(start)) & (day <= F.lit(end)))
-        .groupBy(day.alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    place = F.datediff(day_of(F.col("issue_date")), F.lit(start))
+    inside = landed.select(place.alias("place")).where(F.col("place").between(0, (end - start).days))
+    per_day = inside.groupBy(F.floor(F.col("place") / days).alias("chunk"), (F.col("place") % days).alias("day")).count()
+    # At most ``days`` counts per chunk.
+    counts = per_day.groupBy("chunk").agg(F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("counts"))
+    chunks = chunk_windows(spark, start, end, days).select(
+        F.floor(F.datediff("window_from", F.lit(start)) / days).alias("chunk"), F.col("window_from").alias("first"),
+        (F.datediff("window_to", "window_from") + 1).alias("days"),
+    )
+    lengths = {days, (end - start).days % days + 1}
+    windows = spark.createDataFrame(
+        [(n, *window) for n in sorted(lengths) for window in halvings(n)], "days int, low int, high int, above_low int, above_high int"
     )
-    # Every halving round reads the day counts; write them once (one row per
-    # day of the range) so the hits are parsed and counted a single time.
-    path = scratch_path(spark, "day_counts")
-    per_day.write.parquet(path)
-    per_day = spark.read.parquet(path)
-    windows = chunk_windows(spark, start, end, days)
-
-    def counted(w: DataFrame) -> DataFrame:
-        exploded = w.select("window_from", "window_to", F.explode(F.sequence("window_from", "window_to")).alias("day"))
-        return (
-            exploded.join(per_day, "day", "left")
-            .groupBy("window_from", "window_to")
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("hits"))
-        )
 
-    done = None
-    pending = windows
-    # Each round halves a window, so log2(days) + 1 rounds reach single days.
-    for _ in range(max(1, days).bit_length() + 1):
-        c = counted(pending)
-        ok = c.where((F.col("hits") <= cap) | (F.col("window_from") >= F.col("window_to"))).withColumn(
-            "unsplittable", (F.col("hits") > cap) & (F.col("window_from") >= F.col("window_to"))
-        )
-        done = ok if done is None else done.unionByName(ok)
-        over = c.where((F.col("hits") > cap) & (F.col("window_from") < F.col("window_to")))
-        mid = _half_point(F.col("window_from"), F.col("window_to"))
-        pending = over.select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("window_from").alias("window_from"), mid.alias("window_to")),
-                    F.struct(F.date_add(mid, 1).alias("window_from"), F.col("window_to").alias("window_to")),
-                )
-            ).alias("w")
-        ).select("w.window_from", "w.window_to")
-    return done.select("window_from", "window_to", "hits", "unsplittable")
+    def hits(low: str, high: str) -> Column:
+        held = F.map_filter("counts", lambda day, _: day.between(F.col(low), F.col(high)))
+        return F.coalesce(F.aggregate(F.map_values(held), F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0))
+
+    planned = chunks.join(counts, "chunk", "left").join(windows, "days").withColumn("hits", hits("low", "high").cast("long"))
+    over, one_day = F.col("hits") > cap, F.col("low") == F.col("high")
+    final = planned.where((~over | one_day) & (F.col("above_low").isNull() | (hits("above_low", "above_high") > cap)))
+    return final.select(
+        F.date_add("first", F.col("low")).alias("window_from"), F.date_add("first", F.col("high")).alias("window_to"), "hits", over.alias("unsplittable")
+    )

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -83,3 +84,21 @@ def test_plan_search_windows_cover_the_range(spark, small):
         assert b["window_from"] == a["window_to"] + dt.timedelta(days=1)
     for w in plan:
         assert w["hits"] <= 1000 or w["unsplittable"]
+
+
+@pytest.mark.parametrize("cap", [0, 2, 5, 1000])
+def test_plan_search_windows_equals_plain_halving(spark, small, cap):
+    start, end = dt.date(2026, 3, 3), dt.date(2026, 6, 30)
+    days = Counter(row.issue_date[:10] for row in search.land_search_hits(spark, small).where("issue_date is not null").collect())
+
+    def split(first, last):
+        hits = sum(days[(first + dt.timedelta(i)).isoformat()] for i in range((last - first).days + 1))
+        if hits <= cap or first == last:
+            return [(first, last, hits, hits > cap)]
+        middle = first + dt.timedelta((last - first).days // 2)
+        return split(first, middle) + split(middle + dt.timedelta(1), last)
+
+    chunks = [first for i in range(0, (end - start).days + 1, 14) for first in split(start + dt.timedelta(i), min(start + dt.timedelta(i + 13), end))]
+    found = search.plan_search_windows(spark, small, start, end, cap).orderBy("window_from").collect()
+    assert [tuple(row) for row in found] == chunks
+    assert search.plan_search_windows(spark, small, end, start, cap).count() == 0
