@@ -4,9 +4,13 @@ Words that occur once in both the text and the template are anchors; the longest
 increasing run of anchors is kept and the gaps between them are aligned in the same
 way.  A notice's coverage is the share of its template's words that are aligned.
 
+Short notices differ only in a name or a version.  Words of a template in capitals, with
+a digit, or among ``NAMES`` must therefore all be aligned, whatever the coverage.
+
 A notice with the least coverage asked for lacks few template words, so one of the
 template's rarest words must be there (``landmarks``).  Only texts with a landmark
-are aligned, each around its landmarks, and nothing above the least coverage is lost.
+are aligned, each around its landmarks: a notice may have as many words inserted before
+and after a landmark as its template is long.
 
 Words are compared in lower case without punctuation at their ends.  Null and empty
 texts have no notice; each of several notices in a text is reported.
@@ -31,7 +35,17 @@ TEMPLATES = {
         "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
         "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"
     ),
+    "BSD": "Released under the BSD License.",
+    "Apache": "Released under the Apache License.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0-text": (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at"
+    ),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "GPL": "Released under the GPL License.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "GPL-text": (
@@ -41,13 +55,13 @@ TEMPLATES = {
     "BSD-text": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
     ),
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
-    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0.",
+} | {
+    f"CC-{kind}-{version}": f"Licensed under CC {kind} {version}."
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+    for version in ("2.0", "3.0", "4.0")
 }
+NAMES = {"Apache", "Mozilla", "Lesser"}
 _WORD = re.compile(r"[^ \t-\r]+")
 _EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 
@@ -57,6 +71,11 @@ def plain_words(text: str) -> list[str]:
     return [_EDGE.sub("", word).lower() for word in _WORD.findall(text)]
 
 
+def _tells(word: str) -> bool:
+    """Whether a template's word tells its licence or version from others."""
+    return word in NAMES or (len(word) > 1 and word.isupper()) or any(map(str.isdigit, word))
+
+
 def aligned(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     """Matching places (i, j) of two word lists, ascending in both."""
     found: list[tuple[int, int]] = []
@@ -102,6 +121,7 @@ class Scanner:
     def __init__(self, templates: dict[str, str], least: float):
         self.least = least
         self.words = {name: plain_words(text) for name, text in templates.items()}
+        self.telling = {name: {i for i, word in enumerate(_WORD.findall(text)) if _tells(_EDGE.sub("", word))} for name, text in templates.items()}
         spread = Counter(word for words in self.words.values() for word in set(words))
         self.places: dict[str, list[tuple[str, int]]] = defaultdict(list)
         for name, words in self.words.items():
@@ -121,11 +141,13 @@ class Scanner:
         hits = []
         for name, start in tries:
             template = self.words[name]
-            slack = len(template) // 5 + 1
-            first = max(0, start - slack)
-            pairs = aligned(words[first : start + len(template) + slack], template)
-            if pairs and len(pairs) >= self.least * len(template):
-                hits.append((len(pairs) / len(template), len(template), name, first + pairs[0][0], pairs[-1][0] - pairs[0][0] + 1))
+            # Close by first, where a notice beside this one doesn't disturb the alignment.
+            for slack in (len(template) // 5 + 1, len(template)):
+                first = max(0, start - slack)
+                pairs = aligned(words[first : start + len(template) + slack], template)
+                if len(pairs) >= self.least * len(template) and self.telling[name] <= {j for _, j in pairs}:
+                    hits.append((len(pairs) / len(template), len(template), name, first + pairs[0][0], pairs[-1][0] - pairs[0][0] + 1))
+                    break
         taken: list[tuple[str, float, int, int]] = []
         for coverage, _, name, first, n in sorted(hits, key=lambda x: (-x[0], -x[1], x[2], x[3])):
             if all(first >= f + m or f >= first + n for _, _, f, m in taken):

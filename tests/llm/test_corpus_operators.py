@@ -285,6 +285,19 @@ def test_licences_in_odd_places(spark, nothing):
     assert licences.scan(nothing).count() == 0
 
 
+def test_licences_and_versions_are_told_apart():
+    """Notices made up from names that differ in one word, and a text with words inserted."""
+    scanner = licences.Scanner(licences.TEMPLATES, licences.LEAST_COVERAGE)
+    kinds = {f"Licensed under CC {kind} {v}": f"CC-{kind}-{v}" for kind in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA") for v in ("3.0", "4.0")}
+    kinds |= {f"Released under the {name} License": name for name in ("MIT", "BSD", "Apache", "GPL")}
+    kinds |= {f"This work is licensed under the GNU {a}General Public License, version {v}.": name for a, v, name in (("", 2, "GPL-2.0"), ("", 3, "GPL-3.0"), ("Lesser ", 3, "LGPL-3.0"))}
+    kinds |= {"Released under the WTF License": None, "Licensed under CC BY 9.9": None}
+    for notice, name in kinds.items():
+        assert [hit[0] for hit in scanner.find(f"some words before. {notice} and after")] == [name] * (name is not None), notice
+    whole = licences.TEMPLATES["MIT-text"].split()
+    assert [hit[0] for hit in scanner.find(" ".join([*whole[:30], *prose(3, 40).split(), *whole[30:]]))] == ["MIT-text"]
+
+
 def test_alignment_ascends_and_matches():
     rng = np.random.default_rng(7)
     for _ in range(50):
