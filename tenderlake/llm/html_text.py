@@ -5,6 +5,9 @@ gives each line its text-to-tag ratio: characters of text per tag, where the tex
 of links counts for nothing.  The ratios are smoothed with a Gaussian and lines
 above a threshold taken from their spread form the content region.
 
+A short line between paragraphs, such as a heading, has a low ratio itself.  It is content
+where most of the text in its box is: the nearest division, section or cell around it.
+
 Marked-up structure adds to the region and takes nothing from it.  A main element and
 a page's only article are content as a whole, so a short paragraph in them is kept.  Of
 several articles, which may be teasers, those are whole that have half their text in
@@ -20,6 +23,7 @@ A null or empty page has an empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -35,6 +39,8 @@ BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements whose lines belong together.
+BOXES = set("article body div main section td th".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Names (classes, ids and roles) of page furniture: words for it, alone or with words for its place or form.
 COMMENTS = r"comments?|replies|reply|disqus|respond"
@@ -65,26 +71,32 @@ class _Wrapper:
 
 
 class _Lines(HTMLParser):
-    """Collects lines as [pieces of text, tags, article].
+    """Collects lines as [pieces of text, tags, article, box].
 
     A piece is (text, link characters, wrapper).  Articles are numbered from 1, main
-    elements from -1 down, and 0 is the rest of the page.
+    elements from -1 down, and 0 is the rest of the page.  Boxes are numbered in page order.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, _Wrapper | None]] = []
-        self.lines: list[list] = [[[], 1, 0]]
-        self.articles = 0
+        self.open: list[tuple[str, int, bool, _Wrapper | None, int]] = []
+        self.open_tags: Counter[str] = Counter()
+        self.lines: list[list] = [[[], 1, 0, 0]]
+        self.articles = self.boxes = 0
+
+    def _state(self) -> tuple[int, bool, _Wrapper | None, int]:
+        return self.open[-1][1:] if self.open else (0, False, None, 0)
 
-    def _state(self) -> tuple[int, bool, _Wrapper | None]:
-        return self.open[-1][1:] if self.open else (0, False, None)
+    def _close(self) -> str:
+        tag = self.open.pop()[0]
+        self.open_tags[tag] -= 1
+        return tag
 
     def _new_line(self) -> None:
         if any(text.strip() for text, *_ in self.lines[-1][0]):
-            self.lines.append([[], 1, self._state()[0]])
+            self.lines.append([[], 1, self._state()[0], self._state()[3]])
         else:
-            self.lines[-1][1:] = [self.lines[-1][1] + 1, self._state()[0]]
+            self.lines[-1][1:] = [self.lines[-1][1] + 1, self._state()[0], self._state()[3]]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -94,8 +106,8 @@ class _Lines(HTMLParser):
             return self._new_line() if tag == "hr" else None
         if tag in BLOCKS:
             while self.open and (self.open[-1][0] in CLOSES.get(tag, ()) or "p" in (x[0] for x in self.open[-3:]) and self.open[-1][0] not in BLOCKS - {"p"}):
-                self.open.pop()
-        article, skipped, wrapper = self._state()
+                self._close()
+        article, skipped, wrapper, box = self._state()
         known = dict(attrs)
         named = " ".join(known.get(name) or "" for name in ("class", "role", "id") if name != "id" or tag not in HEADINGS).strip()
         hidden = "hidden" in known or known.get("aria-hidden") == "true"
@@ -109,24 +121,26 @@ class _Lines(HTMLParser):
                 around.furniture, around = False, around.outer
         elif tag == "form" or (named and tag not in ("html", "body") and FURNITURE.search(named)):
             wrapper = _Wrapper(wrapper)
-        self.open.append((tag, article, skipped, wrapper))
+        if tag in BOXES:
+            self.boxes += 1
+            box = self.boxes
+        self.open.append((tag, article, skipped, wrapper, box))
+        self.open_tags[tag] += 1
         if tag in BLOCKS:
             self._new_line()
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1][1] += 1
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.open_tags[tag]:
+            while self._close() != tag:
+                pass
         if tag in BLOCKS:
             self._new_line()
 
     def handle_data(self, data: str) -> None:
-        _, skipped, wrapper = self._state()
+        _, skipped, wrapper, _ = self._state()
         if not skipped:
-            linked = any(x[0] == "a" for x in self.open)
-            self.lines[-1][0].append((data, len(SPACE.sub("", data)) if linked else 0, wrapper))
+            self.lines[-1][0].append((data, len(SPACE.sub("", data)) if self.open_tags["a"] else 0, wrapper))
 
 
 def main_text(html: str | None) -> str:
@@ -135,20 +149,29 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     lines = []
-    for pieces, tags, article in parser.lines:
+    for pieces, tags, article, box in parser.lines:
         pieces = [piece for piece in pieces if not (piece[2] and piece[2].furniture)]
         text = SPACE.sub(" ", "".join(piece[0] for piece in pieces)).strip()
         if text:
-            lines.append((text, max(0, len(text.replace(" ", "")) - sum(piece[1] for piece in pieces)), tags, article))
-    region = content_region(np.array([size / tags for _, size, tags, _ in lines]))
+            lines.append((text, max(0, len(text.replace(" ", "")) - sum(piece[1] for piece in pieces)), tags, article, box))
+    region = content_region(np.array([size / tags for _, size, tags, *_ in lines]))
+    region = _with_short_lines(lines, region)
     whole = _whole_articles(lines, region)
-    return "\n".join(text for (text, *_, article), keep in zip(lines, region, strict=True) if keep or article in whole)
+    return "\n".join(line[0] for line, keep in zip(lines, region, strict=True) if keep or line[3] in whole)
+
+
+def _with_short_lines(lines: list[tuple[str, int, int, int, int]], region: np.ndarray) -> np.ndarray:
+    """The region with all unlinked lines of the boxes that have most of their text in it."""
+    inside: Counter[int] = Counter()
+    for (_, size, *_, box), keep in zip(lines, region, strict=True):
+        inside[box] += size if keep else -size
+    return np.array([keep or (line[1] > 0 and inside[line[4]] > 0) for line, keep in zip(lines, region, strict=True)], dtype=bool)
 
 
-def _whole_articles(lines: list[tuple[str, int, int, int]], region: np.ndarray) -> set[int]:
+def _whole_articles(lines: list[tuple[str, int, int, int, int]], region: np.ndarray) -> set[int]:
     """The articles and main elements all of whose lines are content."""
     inside: dict[int, int] = {}
-    for (_, size, _, article), keep in zip(lines, region, strict=True):
+    for (_, size, _, article, _), keep in zip(lines, region, strict=True):
         if article:
             inside[article] = inside.get(article, 0) + (size if keep else -size)
     several = sum(article > 0 for article in inside) > 1

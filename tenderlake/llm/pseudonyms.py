@@ -1,10 +1,10 @@
 """Format-preserving pseudonyms for personal data, by column expressions alone.
 
-Finds card numbers, telephone and social-security numbers, IP addresses, dates,
-e-mail addresses and access keys in texts, and replaces each valid one by another
-of the same format.  The replacement is a keyed permutation (a Feistel network), so
+Finds card and bank account numbers (IBAN), telephone, social-security and Norwegian
+national numbers, IP addresses, dates, e-mail addresses and access keys in texts, and
+replaces each valid one by another of the same format.  The replacement is a keyed permutation (a Feistel network), so
 equal values get equal pseudonyms in every document, different values different
-ones, and a card number still passes its check digit.
+ones, and numbers with check digits still pass them.
 
 Dates are those in digits with a four-digit year, before or after day and month; one
 that can be read as day/month/year is.  Telephone numbers are international ones with
@@ -22,8 +22,12 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Letters of any script, digits and the underscore, inside a character class.
+LETTERS = r"\p{L}\p{M}\p{N}_"
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w+-][\w.+-]*@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)+",
+    "email": rf"(?<![{LETTERS}.+-])[{LETTERS}+-][{LETTERS}.+-]*@[{LETTERS}][{LETTERS}-]*(?:\.[{LETTERS}-]+)+",
+    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d\d ?[0-9A-Z]{4}(?: ?(?=[A-Z]{0,3}\d)[0-9A-Z]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+    "national": r"(?<![\w.+-])[0-3]\d[01]\d{3} ?\d{5}(?![\w-]|\.\d)",
     "secret": r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,}(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "date": r"(?<![\d/-])(?<!\d\.)(?:"
@@ -41,6 +45,8 @@ CHUNK = 20
 FIRST_DAY, DATE_SIDES = "1900-01-01", (240, 305)
 # Four days in ten are up to the 12th; no row of moves ends on such days this often.
 LATE_TURNS = 40
+# National numbers are a day of a century, a number below 1000 and two check digits with these weights.
+CENTURY_DAYS, FIRST_WEIGHTS, SECOND_WEIGHTS = 36525, (3, 7, 6, 1, 8, 9, 4, 5, 2), (5, 4, 3, 2, 7, 6, 5, 4, 3, 2)
 
 
 def bind(value: Column, body) -> Column:
@@ -157,12 +163,74 @@ def _date(found: Column, key: str) -> Column:
 
 
 def _email(found: Column, key: str) -> Column:
-    """The name before the @ changes; the domain stays."""
+    """The name before the @ changes; the domain stays.
+
+    A name with letters beyond a-z becomes its permuted bytes in hexadecimal after an
+    "ü", which no other name's pseudonym has.
+    """
     name = F.lower(F.substring_index(found, "@", 1))
-    new = bind(name, lambda n: refilled(n, "0-9a-z", permuted(F.regexp_replace(n, "[^0-9a-z]", ""), 36, key, "email")))
+    plain = lambda n: refilled(n, "0-9a-z", permuted(F.regexp_replace(n, "[^0-9a-z]", ""), 36, key, "email"))
+    wide = lambda n: F.concat(F.lit("ü"), permuted(F.lower(F.hex(F.encode(n, "UTF-8"))), 16, key, "email bytes"))
+    new = bind(name, lambda n: F.when(n.rlike(r"[^\x00-\x7F]"), wide(n)).otherwise(plain(n)))
     return F.concat(new, F.lit("@"), F.substring_index(found, "@", -1))
 
 
+def _remainder(account: Column) -> Column:
+    """The remainder by 97 of an account number whose letters count from 10."""
+    value = lambda c: F.instr(F.lit("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"), c) - 1
+    characters = F.filter(F.split(account, ""), lambda c: c != "")
+    return F.aggregate(characters, F.lit(0), lambda sum_, c: (sum_ * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97)
+
+
+def _iban(found: Column, key: str) -> Column:
+    """Country and letters stay, all digits change."""
+
+    def checked(country: Column, rest: Column) -> Column:
+        check = F.lpad((98 - _remainder(F.concat(rest, country, F.lit("00")))).cast("string"), 2, "0")
+        return refilled(found, "0-9A-Z", F.concat(country, check, rest))
+
+    def renumbered(account: Column) -> Column:
+        country, check, rest = F.left(account, F.lit(2)), F.substring(account, 3, 2), F.substring(account, F.lit(5), F.length(account))
+        new = bind(refilled(rest, "0-9", permuted(F.regexp_replace(rest, "[^0-9]", ""), 10, key, "iban")), lambda x: checked(country, x))
+        return F.when(_remainder(F.concat(rest, country, check)) == 1, new).otherwise(found)
+
+    return bind(F.replace(found, F.lit(" "), F.lit("")), renumbered)
+
+
+def _control(nine: Column) -> Column:
+    """The check digits of a national number's first nine; null if it can have none."""
+
+    def digit(digits: Column, weights: tuple[int, ...]) -> Column:
+        return F.pmod(-sum(F.substring(digits, i + 1, 1).cast("int") * w for i, w in enumerate(weights)), F.lit(11))
+
+    second = lambda first: bind(digit(F.concat(nine, first.cast("string")), SECOND_WEIGHTS), lambda x: F.when(x < 10, F.concat(first.cast("string"), x.cast("string"))))
+    return bind(digit(nine, FIRST_WEIGHTS), lambda first: F.when(first < 10, second(first)))
+
+
+def _birthday(nine: Column) -> Column:
+    return F.concat_ws("-", F.concat(F.lit("20"), F.substring(nine, 5, 2)), F.substring(nine, 3, 2), F.substring(nine, 1, 2)).try_cast("date")
+
+
+def is_national(found: Column) -> Column:
+    """Whether the check digits and the day of a national number are right."""
+    valid = lambda digits: F.coalesce((_control(F.left(digits, F.lit(9))) == F.right(digits, F.lit(2))) & _birthday(digits).isNotNull(), F.lit(False))
+    return bind(F.replace(found, F.lit(" "), F.lit("")), valid)
+
+
+def _national(found: Column, key: str) -> Column:
+    """Another day and number, moved on until there are check digits for them."""
+    first = F.to_date(F.lit("2000-01-01"))
+
+    def moved(nine: Column) -> Column:
+        day, number = F.datediff(_birthday(nine), first).cast("long"), F.substring(nine, 7, 3).cast("long")
+        pair = feistel(day, number, F.lit(CENTURY_DAYS).cast("long"), F.lit(1000).cast("long"), key, F.lit("national"))
+        return bind(pair, lambda p: F.concat(F.date_format(F.date_add(first, p["x"].cast("int")), "ddMMyy"), F.lpad(p["y"].cast("string"), 3, "0")))
+
+    again = lambda nine, turn: F.when((turn > 1) & _control(nine).isNotNull(), nine).otherwise(moved(nine))
+    new = F.aggregate(F.sequence(F.lit(1), F.lit(LATE_TURNS)), F.left(F.replace(found, F.lit(" "), F.lit("")), F.lit(9)), again)
+    return bind(new, lambda nine: refilled(found, "0-9", F.concat(nine, _control(nine))))
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one found value."""
     whole = lambda kind: found.rlike(f"^(?:{PATTERNS[kind]})$")
@@ -170,6 +238,8 @@ def pseudonym(found: Column, key: str) -> Column:
     cases = [
         (found.contains("@"), _email(found, key)),
         (whole("secret") & found.rlike("[A-Fa-f]"), permuted(lower, 16, key, "secret")),
+        (whole("iban"), _iban(found, key)),
+        (whole("national") & is_national(found), _national(found, key)),
         (whole("ip"), _ip(found, key)),
         (whole("date"), _date(found, key)),
         (found.startswith("+"), _digits(found, F.length(F.regexp_extract(found, "^\\+(?:\\d{1,3}(?=[ .(-])|\\d)", 0)), key, "phone")),

@@ -331,3 +331,31 @@ def test_main_text_keeps_sections_whose_names_hold_a_furniture_word():
       <section id="related-work"><p>Related work</p></section><h2 id="search">Search</h2><div class="comments"><article class="comment-body">First!</article></div></article></div>"""
     assert html_text.main_text(page) == "Side effects\nRelated work\nSearch"
     assert html_text.main_text(f'<div class="sidebar">{page}</div>') == html_text.main_text(f"<form>{page}</form>") == html_text.main_text(page)
+
+
+def test_main_text_needs_no_article_element(spark, small):
+    pages = [row[0] for row in spark.read.parquet(f"{small}/pages.parquet").select("html").where("html is not null").collect()]
+    assert pages and all(html_text.main_text(page) == html_text.main_text(re.sub(r"(</?)(?:article|main)\b", r"\1div", page)) for page in pages)
+
+
+def test_main_text_of_many_unclosed_tags():
+    assert html_text.main_text("<b>x" * 20_000 + "<i>y</u>" * 20_000) == "x" * 20_000 + "y" * 20_000
+
+
+def test_pseudonyms_of_addresses_accounts_and_national_numbers(spark):
+    """The values are made up for the test; the check digits are right."""
+    rows = ["jürgen.straße@firma.no", "jurgen.strase@firma.no", "иван@почта.рф", "NO93 8601 1117 947", "NO9386011117947", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "01010110013"]
+    same = ["NO94 8601 1117 947", "01010110014", "99999999999", "AB12 CDEF"]
+    texts = spark.createDataFrame([(f"Til {x}, og {x}.",) for x in rows + same], "text string")
+    made = [row[0] for row in texts.select(pseudonyms.pseudonymised(F.col("text"), "k")).collect()]
+    new = [re.fullmatch(r"Til (.*), og \1\.", text)[1] for text in made]
+    assert new[len(rows):] == same and not set(new) & set(rows) and len(set(new)) == len(new)
+    assert not any(part in text for text, part in zip(new, ("jü", "jurgen", "иван"))) and new[0].endswith("@firma.no")
+    assert new[3].replace(" ", "") == new[4]
+    for old, text in zip(rows[3:7], new[3:7]):
+        assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", old) and text[:2] == old[:2]
+        account = text.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    digits = [int(c) for c in new[7]]
+    assert sum(w * d for w, d in zip((3, 7, 6, 1, 8, 9, 4, 5, 2, 1), digits)) % 11 == 0
+    assert sum(w * d for w, d in zip((5, 4, 3, 2, 7, 6, 5, 4, 3, 2, 1), digits)) % 11 == 0
