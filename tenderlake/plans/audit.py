@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.orgnr import normalize_orgnr
 from ..operators.shred import current_copies
 from ..schemas import PARTY_COLUMNS
 from ..session import scratch_path
+from ..sources.search import award_outcomes
 from .common import Sources
 from .shredding import NOTICE_ROW_SOURCES
 from .state import materialize
@@ -75,3 +77,26 @@ def audit_state(spark: SparkSession, data_dir: str) -> DataFrame:
     payload, or with other values or parties than its current copy gives."""
     s = Sources(spark, data_dir)
     return audit(s.notices, s.parties, archived_notices(spark, data_dir))
+
+
+def award_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parsed award notice against what its search hit says: tenders received, and
+    winners of lots that the payload doesn't name as winners.
+
+    A bidder on two lots counts twice on both sides.  Winners that only the payload
+    names are no fault.
+    """
+    s = Sources(spark, data_dir)
+    winners = F.transform(F.filter("parties", lambda p: (p["role"] == "winner") & p["orgnr"].isNotNull()), lambda p: p["orgnr"])
+    counted = s.shredded.select(
+        "notice_id", "arrival_seq", "well_formed", "root_type", F.size("lts").cast("bigint").alias("parsed"), F.array_distinct(winners).alias("winners")
+    )
+    notices = current_copies(counted, extra=["parsed", "winners"]).where(F.col("root_type") == "ContractAwardNotice")
+    named = F.array_distinct(F.filter(F.transform("winner_ids", normalize_orgnr), lambda orgnr: orgnr.isNotNull()))
+    outcomes = award_outcomes(s.pages).withColumn("named", F.coalesce(named, F.array().cast("array<string>")))
+    return notices.join(outcomes, "notice_id").select(
+        "notice_id", "received", "listed", F.coalesce("parsed", F.lit(0)).alias("parsed"),
+        (F.col("received") == F.coalesce("parsed", F.lit(0))).alias("tenders_agree"),
+        F.size("named").cast("bigint").alias("hit_winners"),
+        F.size(F.array_except("named", F.coalesce("winners", F.array().cast("array<string>")))).cast("bigint").alias("missing_winners"),
+    )

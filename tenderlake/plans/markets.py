@@ -423,3 +423,50 @@ def award_value_vs_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_e.estimate_currency").alias("estimate_currency"),
         F.when(same, F.col("awarded_value").cast("double") / F.col("_e.estimated_value")).alias("award_to_estimate"),
     )
+
+
+def result_transparency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer and year, the share of competitions with a published result, and of
+    those the share whose result names losing bidders.
+
+    A competition is a procedure; several notices of it count once, in the year of its
+    first competition notice.  It counts for each of its known buyers.
+    """
+    s = Sources(spark, data_dir)
+    n = s.notices.where(F.col("procedure_id") != "")
+    calls = n.where(F.col("root_type") == COMPETITION).select("notice_id", "procedure_id", day_of(F.col("publication_date")).alias("day"))
+    years = calls.groupBy("procedure_id").agg(F.year(F.min("day")).alias("year"))
+    known = s.parties.where((F.col("role") == "buyer") & F.col("orgnr").isNotNull()).select("notice_id", F.col("orgnr").alias("buyer_orgnr"))
+    buyers = calls.join(known, "notice_id").select("procedure_id", "buyer_orgnr").distinct()
+    losers = s.parties.where(F.col("role") == "tenderer").select("notice_id").distinct().withColumn("_loser", F.lit(True))
+    results = (
+        n.where(F.col("root_type") == AWARD).join(losers, "notice_id", "left")
+        .groupBy("procedure_id").agg(F.count("_loser").alias("_losers"))
+    )
+    counted = buyers.join(years, "procedure_id").join(results, "procedure_id", "left").groupBy("buyer_orgnr", "year").agg(
+        F.count(F.lit(1)).alias("competitions"), F.count("_losers").alias("with_result"), F.count_if(F.col("_losers") > 0).alias("with_losers")
+    )
+    share = F.when(F.col("with_result") > 0, F.col("with_losers") / F.col("with_result"))
+    return counted.withColumn("result_share", F.col("with_result") / F.col("competitions")).withColumn("losers_share", share)
+
+
+RESULT_TRANSPARENCY_SQL = """
+WITH calls AS (
+    SELECT notice_id, procedure_id,
+           CASE WHEN length(publication_date[:10]) = 10 THEN try_cast(publication_date[:10] AS DATE) END AS day
+    FROM notice_state WHERE root_type = 'ContractNotice' AND procedure_id <> ''
+), competitions AS (
+    SELECT procedure_id, year(min(day)) AS year,
+           procedure_id IN (SELECT procedure_id FROM notice_state WHERE root_type = 'ContractAwardNotice' AND procedure_id IS NOT NULL) AS result,
+           procedure_id IN (SELECT a.procedure_id FROM notice_state a JOIN party_state p USING (notice_id)
+                            WHERE a.root_type = 'ContractAwardNotice' AND p.role = 'tenderer' AND a.procedure_id IS NOT NULL) AS losers
+    FROM calls GROUP BY procedure_id
+), buyers AS (
+    SELECT DISTINCT c.procedure_id, p.orgnr FROM calls c JOIN party_state p USING (notice_id)
+    WHERE p.role = 'buyer' AND p.orgnr IS NOT NULL
+)
+SELECT orgnr AS buyer_orgnr, year, count(*) AS competitions, count(*) FILTER (result) AS with_result,
+       count(*) FILTER (losers) AS with_losers, count(*) FILTER (result) / count(*) AS result_share,
+       CASE WHEN count(*) FILTER (result) > 0 THEN count(*) FILTER (losers) / count(*) FILTER (result) END AS losers_share
+FROM buyers JOIN competitions USING (procedure_id) GROUP BY orgnr, year
+"""

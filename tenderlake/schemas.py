@@ -100,6 +100,11 @@ SEARCH_BODY_DDL = f"numHitsTotal BIGINT, numHitsAccessible BIGINT, hits ARRAY<ST
 # The organisations that a hit names: its buyers and the winners of its lots.
 _NAMED = "ARRAY<STRUCT<organizationId: STRING, name: STRING>>"
 HIT_PARTIES_DDL = f"hits ARRAY<STRUCT<id: STRING, buyer: {_NAMED}, lots: ARRAY<STRUCT<heading: STRING, winner: {_NAMED}>>>>"
+# What a hit says of an award's outcome.
+HIT_OUTCOME_DDL = (
+    "hits ARRAY<STRUCT<id: STRING, receivedTenders: BIGINT, allReceivedTenders: ARRAY<STRUCT<type: STRING, total: BIGINT>>, "
+    f"lots: ARRAY<STRUCT<winner: {_NAMED}>>>>"
+)
 
 
 def _s(name: str) -> str:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import HIT_PARTIES_DDL, SEARCH_BODY_DDL
+from ..schemas import HIT_OUTCOME_DDL, HIT_PARTIES_DDL, SEARCH_BODY_DDL
 
 JSON_OPTIONS = {"allowUnquotedControlChars": "true", "mode": "PERMISSIVE"}
 
@@ -126,3 +126,15 @@ def named_parties(pages: DataFrame) -> DataFrame:
     )
     named = buyers.unionByName(winners.select(*columns)).where(F.col("party").isNotNull())
     return named.select(*columns[:-1], "party.organizationId", "party.name")
+
+
+def award_outcomes(pages: DataFrame) -> DataFrame:
+    """What each id's first hit says of the outcome: tenders received, the total of its
+    first list entry for tenders, and the raw organisation ids of its lots' winners."""
+    hits = pages.select("fetched_at", "fetch_id", F.posexplode(F.from_json("body", HIT_OUTCOME_DDL, JSON_OPTIONS)["hits"]).alias("pos", "h"))
+    listed = F.get(F.filter("h.allReceivedTenders", lambda t: t["type"] == "tenders"), F.lit(0))["total"]
+    winners = F.flatten(F.transform(F.filter("h.lots", lambda lot: lot["winner"].isNotNull()), lambda lot: lot["winner"]["organizationId"]))
+    return first_occurrence(hits.select(
+        F.col("h.id").alias("notice_id"), "fetched_at", "fetch_id", "pos",
+        F.col("h.receivedTenders").alias("received"), listed.alias("listed"), winners.alias("winner_ids"),
+    )).select("notice_id", "received", "listed", "winner_ids")
