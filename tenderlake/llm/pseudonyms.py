@@ -39,7 +39,9 @@ PATTERNS = {
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
-ANY = "|".join(PATTERNS.values())
+# All but these begin with a digit, + or (, which is looked for once.
+WORDLIKE = ("email", "secret", "iban")
+ANY = "|".join([*(PATTERNS[kind] for kind in WORDLIKE), "(?=[0-9+(])(?:" + "|".join(p for kind, p in PATTERNS.items() if kind not in WORDLIKE) + ")"])
 ROUNDS = 8
 CHUNK = 20
 FIRST_DAY, DATE_SIDES = "1900-01-01", (240, 305)
