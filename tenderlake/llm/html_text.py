@@ -93,10 +93,11 @@ class _Lines(HTMLParser):
         return tag
 
     def _new_line(self) -> None:
+        article, _, _, box = self._state()
         if any(text.strip() for text, *_ in self.lines[-1][0]):
-            self.lines.append([[], 1, self._state()[0], self._state()[3]])
+            self.lines.append([[], 1, article, box])
         else:
-            self.lines[-1][1:] = [self.lines[-1][1] + 1, self._state()[0], self._state()[3]]
+            self.lines[-1][1:] = [self.lines[-1][1] + 1, article, box]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -105,7 +106,7 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return self._new_line() if tag == "hr" else None
         if tag in BLOCKS:
-            while self.open and (self.open[-1][0] in CLOSES.get(tag, ()) or "p" in (x[0] for x in self.open[-3:]) and self.open[-1][0] not in BLOCKS - {"p"}):
+            while self.open and (self.open[-1][0] in CLOSES.get(tag, ()) or self.open_tags["p"] and "p" in (x[0] for x in self.open[-3:]) and self.open[-1][0] not in BLOCKS - {"p"}):
                 self._close()
         article, skipped, wrapper, box = self._state()
         known = dict(attrs)
