@@ -38,6 +38,16 @@ def test_restarted_backfill_equals_one_run(spark, odd, tmp_path):
     assert key(parts) == key(whole)
 
 
+def test_backfill_commits_batches_together(spark, odd, tmp_path, monkeypatch):
+    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    expected = sorted(state.backfill(spark, odd, state_root=whole, batch_size=2).collect())
+    # The stored state, all batches together and their merge.
+    assert store.latest_version(spark, whole) == 3
+    monkeypatch.setattr(state, "BATCHES_AT_ONCE", 3)
+    assert sorted(state.backfill(spark, odd, state_root=parts, batch_size=2).collect()) == expected
+    assert store.latest_version(spark, parts) > 3 and _events(spark, parts) == _events(spark, whole)
+
+
 def test_second_rebuild_gives_the_same_state(spark, odd, scratch_dir):
     first = state.rebuild_state(spark, odd, state_root=scratch_dir).collect()
     events = _events(spark, scratch_dir)
