@@ -140,6 +140,21 @@ def test_typed_view_bad_text_is_null(spark):
     assert rows[2]["d"] is None and rows[2]["t"] is None
 
 
+def test_chunk_report_reads_one_payload_per_id_without_sorting(spark, tmp_path):
+    """Made-up notices: each id landed twice, the second copy of one is broken."""
+    day, at = dt.date(2026, 1, 5), dt.datetime(2026, 1, 5)
+    landed = [("a", day, 1, at, b"<N/>"), ("a", day, 2, at, b"<N>"), ("b", day, 3, at, b"<N>"), ("b", day, 4, at, b"<N/>")]
+    spark.createDataFrame(landed, "notice_id string, ingest_date date, arrival_seq long, landed_at timestamp, content binary").coalesce(
+        1
+    ).write.parquet(str(tmp_path / "notice_xml.parquet"))
+    s = state.Sources(spark, str(tmp_path))
+    s.hit_dates = spark.createDataFrame([("a", "2026-01-05", None), ("b", "2026-01-05", None)], "notice_id string, issue_date string, publication_date string")
+    keys = state._raw_keys(s, spark.createDataFrame([], NOTICES_SCHEMA), day, day)
+    assert sorted(tuple(row) for row in keys.collect()) == [("a", 2, False), ("b", 4, True)]
+    plan = keys._jdf.queryExecution().toString()
+    assert "RoundRobin" not in plan and "SortMergeJoin" not in plan.split("== Physical Plan ==")[1].split("+- == Initial Plan ==")[0]
+
+
 def test_chunk_counts_follow_the_latest_copy(spark):
     """Made-up ids: good, broken later, mended later, never landed and stored."""
     hits = [("good", "2026-01-01"), ("broken", "2026-01-02"), ("mended", "2026-01-15"), ("absent", "2026-01-15"), ("stored", "2026-01-01"), ("late", "2026-03-01")]
