@@ -120,6 +120,22 @@ def test_word_ids_equal_whole_text_encoding(texts):
         assert np.frombuffer(words.encode(text), "<u4").tolist() == words.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_word_forms_share_an_entry():
+    words = WordIds(tokenizer_path())
+    texts = ["Stone, stone. STONE", None, "(été) ÉTÉ, Été.", "", " stone "]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode_all(texts, 1)]
+    assert found == [[*words.tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    assert set(words) == {"stone", "été", ",", ".", "(été)"}
+
+
+def test_lower_case_changes_no_ids():
+    """Made-up texts whose case, accents or separators the tokenizer treats otherwise than Python."""
+    words = WordIds(tokenizer_path())
+    texts = ["J\u030c A", "A <|ENDOFTEXT|> B", "A <|endoftext|> B", "ΟΔΟΣ ΣΑΣ.", "A\x1cB C\x1f D", "A\u00a0B\u3000C", "DON'T, I'M"]
+    for text in [*texts, " ".join(texts)]:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_hold_every_token_once(spark, docs, nothing):
     pieces = packing.pack(spark, docs.repartition(3), tokenizer_path(), 1).toPandas()
     words = WordIds(tokenizer_path())
