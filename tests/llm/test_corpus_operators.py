@@ -9,11 +9,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.llm import html_text, language, licences, mixing, near_duplicates, nearest, packing, pseudonyms, quality, token_store
 from tenderlake.llm.tokens import WordIds, tokenizer_path
+from tenderlake.session import BATCH_BYTES
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -111,6 +113,26 @@ def test_near_duplicates_of_a_text_copied_often(spark):
     assert {found[i] for i in range(301)} == {0} and found[301] == 301
 
 
+@pytest.mark.parametrize("limit", [None, "3m"])
+def test_workers_get_long_texts_in_small_batches(spark, limit):
+    """Also next to a text over the limit; a limit of the session's own is kept."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    if limit:
+        spark.conf.set(setting, limit)
+    long = spark.range(0, 4000, 1, 1).select("id", F.repeat(F.lit("word "), F.when(F.col("id") == 7, 2_000_000).otherwise(1000)).alias("text"))
+    near_duplicates.near_duplicates(spark, long.limit(3), "id")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"rows": [len(batch)], "chars": [batch["text"].str.len().sum()]})
+
+    found = long.where("id <> 7").mapInPandas(sizes, "rows long, chars long").toPandas()
+    assert found["rows"].sum() == 3999 and found["chars"].max() <= (3 << 20 if limit else BATCH_BYTES) + 5000
+    assert long.mapInPandas(sizes, "rows long, chars long").toPandas()["rows"].sum() == 4000
+    spark.conf.unset(setting)
+
+
 def test_word_ids_equal_whole_text_encoding(texts):
     words = WordIds(tokenizer_path(), limit=20_000)
     rng = np.random.default_rng(4)
