@@ -6,10 +6,12 @@ All texts, numbers and addresses here are made up for the tests.
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -245,6 +247,27 @@ def test_language_of_held_out_texts(spark, nothing):
     assert {row.lang_pred for row in language.identify(held, None).collect()} == {"und"}
 
 
+def test_language_worker_holds_few_words_at_once():
+    model = language.PieceModel(["▁a", "a", "b"], ["one", "two"])
+    model.probability[:, 1] = [0.1, 0.2, 0.3, 0.4]
+    texts = pa.array(["ababab " * 500] * 2000)
+    tracemalloc.start()
+    assert sum(map(len, language.guesses([texts], model))) == 2000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
+
+    odd = pa.array(["left out", None, "", " a  b\n", "12 ½", *(prose(i, 40, "ab") for i in range(600)), "b\x1ca"]).slice(1)
+    guessed = [row for part in language.guesses([odd, odd.slice(0, 0), odd], model) for row in part.to_pylist()]
+    assert guessed == [row for part in language.guesses([odd, odd], model, known_words=3) for row in part.to_pylist()]
+    assert len(guessed) == 2 * len(odd) and guessed[0] == guessed[3] == {"lang_pred": "und", "score": 0.0}
+
+
+def test_packed_pieces_leave_workers_in_small_frames():
+    frames = list(packing._frames((i, 0, 1 << 18, bytes(1 << 20), 1 << 18, 0, 0) for i in range(20)))
+    assert sum(map(len, frames)) == 20 and max(map(len, frames)) <= 4
+
+
 def test_forward_sum_equals_all_segmentations():
     model = language.PieceModel(["▁a", "▁", "a", "b", "ab", "▁ab"], ["one"])
     model.probability[:, 0] = np.arange(1, 8) / 28
